@@ -124,18 +124,24 @@ def capture_order(order: list[Column] | None = None) -> Column:
     return F.struct(*head, *[F.col(c) for c in _TIE_BREAK])
 
 
+def latest_captures(conformed: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Winning capture per key, keeping ``record_id`` so later merges can
+    compare candidates with the same tie-breaks."""
+    payload = [c for c in [*CONFORMED_COLUMNS, "record_id"] if c not in KEY]
+    keyed = conformed.where(F.col("external_job_id").isNotNull())
+    winners = keyed.groupBy(*KEY).agg(
+        F.max(F.struct(capture_order(order).alias("o"), F.struct(*payload).alias("row"))).alias("w")
+    )
+    return winners.select(*KEY, *[F.col("w.row")[c].alias(c) for c in payload])
+
+
 def dedup_latest(conformed: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Newest capture per ``(source_platform, external_job_id)``.
 
     Rows with a null key are dropped (the empty string is a valid key).  The
     ordering can be replaced, for example to prefer capture dates.
     """
-    payload = [c for c in CONFORMED_COLUMNS if c not in KEY]
-    keyed = conformed.where(F.col("external_job_id").isNotNull())
-    winners = keyed.groupBy(*KEY).agg(
-        F.max(F.struct(capture_order(order).alias("o"), F.struct(*payload).alias("row"))).alias("w")
-    )
-    return winners.select(*KEY, *[F.col("w.row")[c].alias(c) for c in payload]).select(*CONFORMED_COLUMNS)
+    return latest_captures(conformed, order).select(*CONFORMED_COLUMNS)
 
 
 def enrich(deduped: DataFrame, threshold: int = rules.DANISH_THRESHOLD) -> DataFrame:
