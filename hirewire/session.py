@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders for checkpoints and maintained tables."""
+"""Session helpers: the shared folder for checkpoints and maintained tables."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder.
 
-    Jobs that cut lineage, keep stream checkpoints or maintain tables write
-    below it, so their files survive the loss of any executor.
+    ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
+    SparkContext) is used when present.  Otherwise jobs work below the
+    session's warehouse folder, which is shared storage on a cluster; they
+    never fall back to a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
@@ -25,6 +27,7 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the checkpoint folder with the SparkContext so ``checkpoint()`` works."""
+    """Register the shared checkpoint folder with the SparkContext so that
+    ``DataFrame.checkpoint()`` writes there."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
