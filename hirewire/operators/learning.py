@@ -4,10 +4,13 @@ Both models are ordinary MLlib pipelines: tokens are split on anything that
 is not a letter (so ``æøåäö`` stay inside words and no-break spaces split
 them), hashed into a sparse term-frequency vector, and fed to a distributed
 learner.  Training and scoring run on executors; nothing is collected.
+Training examples are persisted for the duration of a fit, because the
+iterative learners pass over them many times.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
@@ -51,8 +54,16 @@ def predict_language(model: PipelineModel, labels: list[str], postings: DataFram
 
 
 def train_language_classifier(deduped: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Learn the description language from reviews and label every deduplicated posting."""
-    model, labels = fit_language_model(language_examples(deduped, reviews))
+    """Learn the description language from reviews and label every deduplicated posting.
+
+    The examples (one per review) are persisted while the label index and the
+    model are fitted, so the dedup behind them runs once.
+    """
+    examples = language_examples(deduped, reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, labels = fit_language_model(examples)
+    finally:
+        examples.unpersist()
     return predict_language(model, labels, deduped)
 
 
@@ -86,7 +97,11 @@ def train_relevance_classifier(deduped: DataFrame, reviews: DataFrame) -> DataFr
         *KEY, F.col("relevant_label").cast("double").alias("label")
     )
     examples = _relevance_features(labelled.join(deduped.select(*KEY, "title"), KEY))
-    model = fit_relevance_model(examples)
+    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_relevance_model(examples)
+    finally:
+        examples.unpersist()
     scored = model.transform(_relevance_features(deduped.select(*KEY, "title")))
     score = vector_to_array("probability")[1]
     return scored.select(

@@ -4,16 +4,17 @@ The cleaned table holds one row per ``(source_platform, external_job_id)``:
 the newest capture of each posting, enriched with dates, role category,
 origin site and language, and restricted to relevant data roles.
 
-Dedup is written as a grouped ``max`` over an ordering struct rather than a
-``row_number`` window.  Spark plans it with a partial (map-side) aggregate,
-so a hot key -- for example the empty-string id, or one posting captured in
-every snapshot -- is reduced inside each input task before the shuffle and
-never lands whole in one task.
+Dedup is a ``row_number() = 1`` filter over a window per key.  Spark plans
+it with a ``WindowGroupLimit`` on both sides of the shuffle: every input
+task first keeps only its own best capture per key, so a hot key -- for
+example the empty-string id, or one posting captured in every snapshot --
+reaches the shuffle as at most one row per task and never lands whole in one
+task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirewire.functions import rules
@@ -117,22 +118,24 @@ def conform_cards(cards: DataFrame) -> DataFrame:
     )
 
 
-def capture_order(order: list[Column] | None = None) -> Column:
-    """Ordering struct whose maximum is the winning capture: newest upload,
-    then longest description (null lowest), then the text tie-breaks."""
+def capture_order(order: list[Column] | None = None) -> list[Column]:
+    """Sort order whose first row is the winning capture: newest upload, then
+    longest description (null last), then the text tie-breaks, all descending
+    with nulls losing."""
     head = order or [F.col("_ingested_at"), F.length("description")]
-    return F.struct(*head, *[F.col(c) for c in _TIE_BREAK])
+    return [c.desc_nulls_last() for c in [*head, *[F.col(c) for c in _TIE_BREAK]]]
 
 
 def latest_captures(conformed: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Winning capture per key, keeping ``record_id`` so later merges can
     compare candidates with the same tie-breaks."""
-    payload = [c for c in [*CONFORMED_COLUMNS, "record_id"] if c not in KEY]
+    w = Window.partitionBy(*KEY).orderBy(*capture_order(order))
     keyed = conformed.where(F.col("external_job_id").isNotNull())
-    winners = keyed.groupBy(*KEY).agg(
-        F.max(F.struct(capture_order(order).alias("o"), F.struct(*payload).alias("row"))).alias("w")
+    return (
+        keyed.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select(*CONFORMED_COLUMNS, "record_id")
     )
-    return winners.select(*KEY, *[F.col("w.row")[c].alias(c) for c in payload])
 
 
 def dedup_latest(conformed: DataFrame, order: list[Column] | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The seventeen declared checks on the cleaned table, the marts and the dictionary.
 
     The cleaned table is checkpointed once to the shared checkpoint folder so
-    the five datasets built from it do not each recompute the dedup.
+    the five datasets built from it do not each recompute the dedup, and the
+    two regex-heavy marts are checkpointed too, since their not-null and
+    uniqueness checks read them twice.
     """
     ensure_checkpoint_dir(spark)
     silver = silver_postings(spark, root).checkpoint()
@@ -22,8 +24,8 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     datasets = {
         "silver": silver,
         "evaluation": marts.evaluation_feed(silver),
-        "salary": marts.postings_with_salary(silver),
-        "technologies": marts.posting_technologies(silver, terms),
+        "salary": marts.postings_with_salary(silver).checkpoint(),
+        "technologies": marts.posting_technologies(silver, terms).checkpoint(),
         "trends": marts.posting_trends(silver),
         "dictionary": terms,
     }
