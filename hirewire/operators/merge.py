@@ -54,7 +54,7 @@ def changed_winners(state: DataFrame, batch_conformed: DataFrame) -> DataFrame:
 
 def upsert(table: DataFrame, replaced_keys: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of ``table`` whose key is not replaced, plus the new ``rows``."""
-    return table.join(replaced_keys, KEY, "left_anti").unionByName(rows)
+    return table.join(replaced_keys, KEY, "left_anti").unionByName(rows).select(*table.columns)
 
 
 def merge_batch(

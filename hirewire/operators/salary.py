@@ -29,8 +29,8 @@ CURRENCY_CODES = {
 # Words near a snippet that state the pay period (English and Scandinavian).
 PERIOD_PATTERNS = [
     ("hour", r"(?i)(per hour|an hour|/\s?h(ou)?r|hourly|pr\.? time|i timen|/\s?time|timeløn|timlön|per timme)"),
-    ("month", r"(?i)(per month|a month|/\s?m(on)?th|/\s?md|monthly|pr\.? md|pr\.? måned|om måneden|månedsløn|månadslön|i måneden|per månad|/\s?mån)"),
-    ("year", r"(?i)(per year|a year|per annum|p\.?a\.?|/\s?y(ea)?r|annual|yearly|pr\.? år|om året|årsløn|årslön|per år)"),
+    ("month", r"(?i)(per month|a month|/\s?m(on)?th|/\s?md|monthly|pr\.? md|pr\.? måned|om måneden|månedsløn|månadslön|i måneden|per månad|/\s?mån|månedlig|månatlig)"),
+    ("year", r"(?i)(per year|a year|per annum|\bp\.a\.|/\s?y(ea)?r|annual|yearly|pr\.? år|om året|årsløn|årslön|per år|årlig)"),
 ]
 
 # Characters after (and before) the snippet searched for a period word.

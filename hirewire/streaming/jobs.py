@@ -28,14 +28,16 @@ MAX_INLINE_TERMS = 2000
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table (a single file or a folder of files) as a file stream."""
+    """A Parquet table (a single file, a folder of files or a glob) as a file stream."""
     schema = spark.read.parquet(path).schema
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if any(ch in path for ch in "*?[{"):
+        return reader.parquet(path)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
@@ -54,7 +56,7 @@ def upsert_stream(aggregated: DataFrame, key: list[str], table: str, checkpoint:
         prior = versions.latest_before(spark, table, batch_id)
         current = batch.limit(0) if prior is None else versions.read_version(spark, table, prior)
         updated = current.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        versions.write_version(updated, table, batch_id)
+        versions.write_version(updated.select(*batch.columns), table, batch_id)
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
