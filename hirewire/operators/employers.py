@@ -88,6 +88,24 @@ def employer_canonicalization(spellings: DataFrame) -> DataFrame:
     )
 
 
+def canonical_month_totals(trends: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Monthly dated postings per canonical firm, every spelling of a firm counted once.
+
+    ``canonical`` is the output of :func:`employer_canonicalization`; its
+    firm names are attached by firm key (one row per key), so the join never
+    multiplies trend rows.  A null employer stays its own group.
+    """
+    names = canonical.select("employer_key", "canonical_employer").dropDuplicates(["employer_key"])
+    keyed = trends.withColumn("employer_key", firm_key("employer"))
+    totals = keyed.groupBy("employer_key", "posted_month").agg(
+        F.sum("posting_count").cast("long").alias("postings"),
+        F.count_distinct("employer").alias("spellings"),
+    )
+    return totals.join(names, "employer_key", "left").select(
+        "employer_key", "canonical_employer", "posted_month", "postings", "spellings"
+    )
+
+
 def repost_clusters(deduped: DataFrame, gap_days: int = REPOST_GAP_DAYS) -> DataFrame:
     """Postings that look like reposts of one job: same feed, employer and title
     (after folding), published at most ``gap_days`` apart, chained.

@@ -115,3 +115,17 @@ def parse_salary_amounts(salary_postings: DataFrame) -> DataFrame:
         "currency",
         "period",
     )
+
+
+def ranges_by_category(amounts: DataFrame, silver: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median lower and upper pay per role category, currency and period.
+
+    Medians come from Spark's bounded-memory percentile sketch, so a large
+    category never holds all its amounts in one task.
+    """
+    joined = amounts.join(silver.select(*KEY, "job_category"), KEY)
+    return joined.groupBy("job_category", "currency", "period").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.percentile_approx("salary_min", 0.5, accuracy).alias("median_min"),
+        F.percentile_approx("salary_max", 0.5, accuracy).alias("median_max"),
+    )

@@ -11,13 +11,24 @@ from hirewire.plans.cleaning import dedup_latest_postings, raw_postings, silver_
 from hirewire.sources.tables import CARD_POSTINGS, read_table
 
 
-def employer_canonicalization(spark: SparkSession, root: str) -> DataFrame:
-    """Every employer spelling of both feeds mapped to one canonical firm."""
+def employer_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Every employer spelling occurrence of both feeds."""
     lines = F.split(F.col("cardText"), "\n")
-    spellings = raw_postings(spark, root).select(F.col("company").alias("employer")).unionByName(
+    return raw_postings(spark, root).select(F.col("company").alias("employer")).unionByName(
         read_table(spark, root, CARD_POSTINGS).select(F.get(lines, 1).alias("employer"))
     )
-    return employers.employer_canonicalization(spellings)
+
+
+def employer_canonicalization(spark: SparkSession, root: str) -> DataFrame:
+    """Every employer spelling of both feeds mapped to one canonical firm."""
+    return employers.employer_canonicalization(employer_spellings(spark, root))
+
+
+def canonical_employer_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly dated postings per canonical firm."""
+    trends = marts.posting_trends(silver_postings(spark, root))
+    canonical = employers.employer_canonicalization(employer_spellings(spark, root))
+    return employers.canonical_month_totals(trends, canonical)
 
 
 def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -30,3 +41,9 @@ def cross_source_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_salary_amounts(spark: SparkSession, root: str) -> DataFrame:
     return salary.parse_salary_amounts(marts.postings_with_salary(silver_postings(spark, root)))
+
+
+def salary_ranges_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Median pay per role category, currency and period."""
+    silver = silver_postings(spark, root)
+    return salary.ranges_by_category(salary.parse_salary_amounts(marts.postings_with_salary(silver)), silver)
