@@ -33,9 +33,19 @@ def dedup_latest_postings(spark: SparkSession, root: str) -> DataFrame:
     return postings.dedup_latest(postings.conform_postings(raw_postings(spark, root)))
 
 
-def build_silver_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned posting table: newest capture per key, enriched, relevant roles only."""
-    return silver_postings(spark, root)
+def build_silver_postings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Cleaned posting table: newest capture per key, enriched, relevant roles only.
+
+    The table is published as the temporary view ``silver_postings``.  With a
+    ``target`` folder it is written there once and the view reads the written
+    table, so marts built from it do not repeat the dedup.
+    """
+    silver = silver_postings(spark, root)
+    if target is not None:
+        silver.write.mode("overwrite").parquet(target)
+        silver = spark.read.parquet(target)
+    silver.createOrReplaceTempView("silver_postings")
+    return silver
 
 
 def build_multi_source_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -6,31 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirewire.operators import marts
 from hirewire.plans.cleaning import silver_postings
+from hirewire.plans.refresh import publish_table
 from hirewire.sources.tables import TECH_TERMS, read_table
 
 
+def _published(df: DataFrame, target: str | None) -> DataFrame:
+    """``df`` itself, or, with a ``target`` folder, the table it replaced there in full."""
+    return df if target is None else publish_table(df, target)
+
+
 def tech_terms(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TECH_TERMS)
 
 
-def build_evaluation_feed(spark: SparkSession, root: str) -> DataFrame:
+def build_evaluation_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The 14-column feed of cleaned postings polled by the job-fit evaluator."""
-    return marts.evaluation_feed(silver_postings(spark, root))
+    return _published(marts.evaluation_feed(silver_postings(spark, root)), target)
 
 
-def build_salary_postings(spark: SparkSession, root: str) -> DataFrame:
+def build_salary_postings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Cleaned postings that disclose a pay range, with the raw range text."""
-    return marts.postings_with_salary(silver_postings(spark, root))
+    return _published(marts.postings_with_salary(silver_postings(spark, root)), target)
 
 
-def build_posting_technologies(spark: SparkSession, root: str) -> DataFrame:
+def build_posting_technologies(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Per cleaned posting, the sorted dictionary technologies it mentions."""
-    return marts.posting_technologies(silver_postings(spark, root), tech_terms(spark, root))
+    return _published(marts.posting_technologies(silver_postings(spark, root), tech_terms(spark, root)), target)
 
 
-def build_posting_trends(spark: SparkSession, root: str) -> DataFrame:
+def build_posting_trends(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Monthly posting counts per employer and role category."""
-    return marts.posting_trends(silver_postings(spark, root))
+    return _published(marts.posting_trends(silver_postings(spark, root)), target)
 
 
 def match_posting_terms(spark: SparkSession, root: str) -> DataFrame:

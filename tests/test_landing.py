@@ -133,3 +133,29 @@ def test_refresh_twice_equals_one_run_and_blocks_a_second_runner(spark, site, sf
     open(f"{wh}/_refresh.lock", "w").close()
     with pytest.raises(RuntimeError):
         refresh.daily_refresh(spark, land, wh, terms, strict=False)
+
+
+def test_local_listing_feeds_the_pending_upload_rule(spark, tmp_path):
+    from hirewire.operators.reports import pending_uploads
+
+    out = tmp_path / "output"
+    _write(str(out / "as3"), "scan_2026-03-01.json", [record(1)])
+    _write(str(out / "as3"), "scan_2026-03-02.json", [record(2)])
+    _write(str(out / "as3"), "scan_2026-03-03.json.tmp", None, raw_text="[")
+    _write(str(out / "as3"), "SCAN.JSON", None, raw_text="[]")
+    listing = landing.list_local_files(spark, str(out))
+    assert listing.count() == 4
+    landed = spark.createDataFrame([("as3", "/landing/as3/scan_2026-03-01.json")], "source_platform string, source_file string")
+    pending = [r["file_name"] for r in pending_uploads(listing, landed).collect()]
+    assert pending == ["scan_2026-03-02.json"]
+
+
+def test_build_jobs_replace_published_tables_in_full(spark, sf001, tmp_path):
+    from hirewire.plans import cleaning, marts
+
+    target = str(tmp_path / "trends")
+    first = marts.build_posting_trends(spark, sf001, target=target).count()
+    again = marts.build_posting_trends(spark, sf001, target=target)
+    assert again.count() == first
+    silver = cleaning.build_silver_postings(spark, sf001, target=str(tmp_path / "silver"))
+    assert spark.table("silver_postings").count() == silver.count()
