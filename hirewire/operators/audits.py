@@ -109,42 +109,36 @@ def capture_history(raw: DataFrame) -> DataFrame:
     )
 
 
-def _file_keys(raw: DataFrame) -> DataFrame:
-    """Distinct (feed, key, file) with the file's upload time, pre-aggregated so
-    that a key repeated in every snapshot is one row per file."""
-    return (
-        raw.where(F.col("as3_job_id").isNotNull())
-        .groupBy("source_platform", "as3_job_id", "source_file")
-        .agg(F.max("file_modification_time").alias("file_modification_time"))
-    )
-
-
 def snapshot_file_profile(raw: DataFrame) -> DataFrame:
     """Per landed file: rows, keyless rows, distinct keys and keys seen there first.
 
-    A key is new in a file when no file uploaded strictly earlier holds it.
-    The per-key first upload is a window over the key's distinct files, which
-    is bounded by the number of snapshots however often the key repeats.
+    One scan: rows are first reduced to (feed, key, file) groups -- keyless
+    rows form one group per file -- and a key is new in a file when no file
+    uploaded strictly earlier holds it.  The per-key first upload is a window
+    over the key's distinct files, bounded by the number of snapshots however
+    often the key repeats.
     """
-    per_key = Window.partitionBy("source_platform", "as3_job_id")
-    firsts = _file_keys(raw).withColumn("_first", F.min("file_modification_time").over(per_key))
-    key_counts = firsts.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.count_if(F.col("file_modification_time") == F.col("_first")).alias("new_keys"),
+    per_key_file = raw.groupBy("source_platform", "as3_job_id", "source_file").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("file_modification_time").alias("_t")
+    )
+    keyed = F.col("as3_job_id").isNotNull()
+    first = F.min("_t").over(Window.partitionBy("source_platform", "as3_job_id"))
+    flagged = per_key_file.withColumn("_new", keyed & (F.col("_t") == first))
+    files = flagged.groupBy("source_file").agg(
+        F.max("_t").alias("file_modification_time"),
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("_n"))), F.lit(0)).alias("keyless_rows"),
+        F.count("as3_job_id").alias("distinct_keys"),
+        F.count_if("_new").alias("new_keys"),
     )
-    files = raw.groupBy("source_file").agg(
-        F.max("file_modification_time").alias("file_modification_time"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("as3_job_id").isNull()).alias("keyless_rows"),
-    )
-    return files.join(key_counts, "source_file", "left").select(
+    return files.select(
         "source_file",
         rules.snapshot_date("source_file").alias("scraped_date"),
         "file_modification_time",
-        "rows",
-        "keyless_rows",
-        F.coalesce("distinct_keys", F.lit(0)).alias("distinct_keys"),
-        F.coalesce("new_keys", F.lit(0)).alias("new_keys"),
+        F.col("rows").cast("long").alias("rows"),
+        F.col("keyless_rows").cast("long").alias("keyless_rows"),
+        "distinct_keys",
+        "new_keys",
     )
 
 

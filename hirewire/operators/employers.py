@@ -148,9 +148,10 @@ def cross_source_coverage(main: DataFrame, cards: DataFrame) -> DataFrame:
     """How many postings of the search-card feed also appear in the main feed.
 
     Postings are matched across feeds on folded employer and title, since the
-    feeds use unrelated ids.  One row per card search category (and a
-    ``None`` row for all categories together): card postings, those matched,
-    and the share matched.
+    feeds use unrelated ids.  One row per card search category (``scope`` =
+    ``category``) and one for all categories together (``scope`` =
+    ``overall``, counting each card posting once): card postings, those
+    matched, and the share matched.  Both levels come from one rollup.
     """
     lines = F.split(F.col("cardText"), "\n")
     card_postings = (
@@ -172,14 +173,15 @@ def cross_source_coverage(main: DataFrame, cards: DataFrame) -> DataFrame:
     )
     flagged = card_postings.join(main_keys, ["_emp", "_title"], "left")
     per_posting = flagged.select("jobId", "category", F.coalesce("_in_main", F.lit(False)).alias("_matched"))
-    by_category = per_posting.groupBy("category").agg(
+    rolled = per_posting.rollup("category").agg(
+        F.grouping("category").alias("_all"),
         F.count_distinct("jobId").alias("card_postings"),
         F.count_distinct(F.when(F.col("_matched"), F.col("jobId"))).alias("matched_postings"),
     )
-    overall = per_posting.groupBy("jobId").agg(F.max("_matched").alias("_matched")).agg(
-        F.lit(None).cast("string").alias("category"),
-        F.count(F.lit(1)).alias("card_postings"),
-        F.count_if("_matched").alias("matched_postings"),
+    return rolled.select(
+        F.when(F.col("_all") == 1, F.lit("overall")).otherwise(F.lit("category")).alias("scope"),
+        "category",
+        "card_postings",
+        "matched_postings",
+        (F.col("matched_postings") / F.col("card_postings")).alias("coverage"),
     )
-    both = by_category.unionByName(overall)
-    return both.withColumn("coverage", F.col("matched_postings") / F.col("card_postings"))

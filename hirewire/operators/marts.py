@@ -81,6 +81,7 @@ def match_terms(
     keep: list[str] | None = None,
     title: str = "title",
     description: str = "description",
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Long-form technology tagging: one row per posting and matching term.
 
@@ -89,13 +90,16 @@ def match_terms(
     ``match_pattern`` is a Java regular expression found anywhere in the text.
     The dictionary is broadcast (its size is checked first); the postings side
     is never shuffled for the join, and its partitioning carries through.
+    With ``keep_unmatched`` every posting also appears once with a null term
+    (a left outer join), so per-posting totals need no second pass.
     """
     keep = keep if keep is not None else KEY
-    text = postings.select(*keep, rules.match_text(title, description).alias("_text")).where(
-        F.col("_text").isNotNull()
-    )
+    text = postings.select(*keep, rules.match_text(title, description).alias("_text"))
+    if not keep_unmatched:
+        text = text.where(F.col("_text").isNotNull())
+    how = "left" if keep_unmatched else "inner"
     parts = [
-        text.join(F.broadcast(piece), F.expr("_text rlike match_pattern")).select(*keep, "canonical_term")
+        text.join(F.broadcast(piece), F.expr("_text rlike match_pattern"), how).select(*keep, "canonical_term")
         for piece in _term_slices(terms)
     ]
     matched = parts[0]
@@ -104,25 +108,42 @@ def match_terms(
     return matched
 
 
-def posting_terms(silver: DataFrame, terms: DataFrame) -> DataFrame:
-    """Distinct (posting, term) matches of cleaned postings, with scraped_date."""
-    return match_terms(silver, terms, keep=[*KEY, "scraped_date"]).dropDuplicates(
-        [*KEY, "scraped_date", "canonical_term"]
-    )
+def posting_terms(silver: DataFrame, terms: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (posting, term) matches of cleaned postings, with scraped_date
+    and any ``carry`` columns of the posting."""
+    keep = [*KEY, "scraped_date", *carry]
+    return match_terms(silver, terms, keep=keep).dropDuplicates([*keep, "canonical_term"])
 
 
 def collect_terms(matches: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Sorted distinct term array and its size per posting."""
+    """Sorted distinct term array and its size per posting (empty when the
+    posting's only row has a null term)."""
     keys = keys or ["external_job_id", "source_platform", "scraped_date"]
     return matches.groupBy(*keys).agg(
         F.array_sort(F.collect_set("canonical_term")).alias("mentioned_technologies")
     ).withColumn("technology_mention_count", F.size("mentioned_technologies").cast("int"))
 
 
-def posting_technologies(silver: DataFrame, terms: DataFrame) -> DataFrame:
+def posting_technologies(silver: DataFrame, terms: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per cleaned posting, the sorted technologies it mentions; postings that
-    mention nothing are absent."""
-    return collect_terms(posting_terms(silver, terms)).select(*TECHNOLOGY_COLUMNS)
+    mention nothing are absent.
+
+    ``carry`` adds columns of the cleaned posting (title, employer, category,
+    dates) to each row.  They depend only on the posting key, so grouping by
+    them keeps the key's partitioning, and reports need no join back to the
+    cleaned table -- which would otherwise rebuild it a second time.
+    """
+    keys = [*KEY, "scraped_date", *carry]
+    tagged = collect_terms(posting_terms(silver, terms, carry), keys)
+    return tagged.select(*TECHNOLOGY_COLUMNS, *carry)
+
+
+def all_posting_technologies(silver: DataFrame, terms: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Like :func:`posting_technologies`, but every cleaned posting is present,
+    with an empty array when it mentions nothing."""
+    keys = [*KEY, "scraped_date", *carry]
+    matches = match_terms(silver, terms, keep=keys, keep_unmatched=True)
+    return collect_terms(matches, keys).select(*TECHNOLOGY_COLUMNS, *carry)
 
 
 def posting_trends(silver: DataFrame) -> DataFrame:
@@ -137,6 +158,7 @@ def posting_trends(silver: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "all_posting_technologies",
     "EVALUATION_COLUMNS",
     "SILVER_COLUMNS",
     "TECHNOLOGY_COLUMNS",

@@ -1,7 +1,7 @@
 """Analyses over the cleaned posting table and the marts.
 
-Shares divide by totals computed as scalar subqueries (``DataFrame.scalar``)
-or by windows over already-aggregated groups, never by a cross join, and every
+Shares divide by totals computed with windows over already-aggregated
+groups (a few rows each), never by a cross join or a second pass, and every
 count is an aggregate with a map-side partial step, so a dominant employer or
 category is combined before the shuffle.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hirewire.functions import rules
 from hirewire.operators.marts import EVALUATION_COLUMNS
 from hirewire.operators.postings import KEY
+from hirewire.session import ensure_checkpoint_dir
 
 
 def _date(value: dt.date | str | Column) -> Column:
@@ -61,9 +62,12 @@ def rank_employers(trends: DataFrame, month: dt.date | str | Column) -> DataFram
 
     The rank is 1 + the number of employers with a larger total, computed on
     the distinct totals (a far smaller set than the employers) and joined back,
-    so no window ever holds all employers of the month.
+    so no window ever holds all employers of the month.  The month's totals
+    are checkpointed first, so both uses read them instead of rebuilding the
+    cleaned table twice.
     """
-    totals = employer_totals(trends, month)
+    ensure_checkpoint_dir(trends.sparkSession)
+    totals = employer_totals(trends, month).checkpoint()
     by_total = totals.groupBy("total").agg(F.count(F.lit(1)).alias("_n"))
     above = Window.orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_total.select("total", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
@@ -148,10 +152,14 @@ def seniority_mix_by_category(silver: DataFrame) -> DataFrame:
 
 
 def origin_site_mix(silver: DataFrame) -> DataFrame:
-    """Postings per origin board and capture method, with the share of all postings."""
-    total = silver.select(F.count(F.lit(1))).scalar()
+    """Postings per origin board and capture method, with the share of all postings.
+
+    The total is a window over the aggregated (board, method) groups -- a
+    handful of rows -- so the cleaned table is read once rather than once more
+    for a separate count.
+    """
     counts = silver.groupBy("origin_site", "capture_method").agg(F.count(F.lit(1)).alias("postings"))
-    return counts.withColumn("share", F.col("postings") / total)
+    return counts.withColumn("share", F.col("postings") / F.sum("postings").over(Window.partitionBy()))
 
 
 def salary_disclosure_rate(silver: DataFrame) -> DataFrame:
@@ -245,23 +253,23 @@ def term_frequency(tech: DataFrame) -> DataFrame:
     return _exploded_terms(tech).groupBy("canonical_term").agg(F.count(F.lit(1)).alias("postings"))
 
 
-def postings_with_all_terms(tech: DataFrame, silver: DataFrame, terms: list[str]) -> DataFrame:
-    """Tagged postings whose term array holds every given term, with title and employer."""
+def postings_with_all_terms(tech: DataFrame, terms: list[str]) -> DataFrame:
+    """Tagged postings whose term array holds every given term.
+
+    ``tech`` carries ``title`` and ``employer`` (see
+    :func:`hirewire.operators.marts.posting_technologies`).
+    """
     cond = F.lit(True)
     for t in terms:
         cond = cond & F.array_contains("mentioned_technologies", t)
-    hits = tech.where(cond).select(*KEY, "mentioned_technologies")
-    return hits.join(silver.select(*KEY, "title", "employer"), KEY).select(
-        "external_job_id", "source_platform", "title", "employer", "mentioned_technologies"
-    )
+    return tech.where(cond).select("external_job_id", "source_platform", "title", "employer", "mentioned_technologies")
 
 
-def technology_trends_monthly(tech: DataFrame, silver: DataFrame) -> DataFrame:
-    """Postings mentioning each technology per publication month."""
-    dated = _dated(silver).select(*KEY, "posted_month")
+def technology_trends_monthly(tech: DataFrame) -> DataFrame:
+    """Postings mentioning each technology per publication month (``tech`` carries ``posted_date``)."""
+    dated = tech.where(F.col("posted_date").isNotNull()).withColumn("posted_month", rules.month_start("posted_date"))
     return (
-        _exploded_terms(tech)
-        .join(dated, KEY)
+        _exploded_terms(dated, "posted_month")
         .groupBy("canonical_term", "posted_month")
         .agg(F.count(F.lit(1)).alias("postings"))
     )
@@ -286,31 +294,38 @@ def technology_pairs(tech: DataFrame) -> DataFrame:
     )
 
 
-def technology_share_by_category(tech: DataFrame, silver: DataFrame) -> DataFrame:
-    """Share of each role category's postings that mention each technology."""
-    per_category = silver.groupBy("job_category").agg(F.count(F.lit(1)).alias("category_postings"))
-    mentions = (
-        _exploded_terms(tech)
-        .join(silver.select(*KEY, "job_category"), KEY)
-        .groupBy("job_category", "canonical_term")
-        .agg(F.count(F.lit(1)).alias("postings"))
-    )
-    return mentions.join(per_category, "job_category").select(
+def technology_share_by_category(all_tech: DataFrame) -> DataFrame:
+    """Share of each role category's postings that mention each technology.
+
+    ``all_tech`` holds every cleaned posting with its (possibly empty) term
+    array and ``job_category``.  Each posting contributes its terms plus one
+    null marker, so one aggregate yields both the per-term counts and the
+    category's posting count; a window over one category's handful of terms
+    attaches the total.
+    """
+    marked = all_tech.select(
         "job_category",
-        "canonical_term",
-        "postings",
-        "category_postings",
-        (F.col("postings") / F.col("category_postings")).alias("share"),
+        F.explode(F.concat("mentioned_technologies", F.array(F.lit(None).cast("string")))).alias("canonical_term"),
+    )
+    counts = marked.groupBy("job_category", "canonical_term").agg(F.count(F.lit(1)).alias("postings"))
+    total = F.max(F.when(F.col("canonical_term").isNull(), F.col("postings"))).over(Window.partitionBy("job_category"))
+    return (
+        counts.withColumn("category_postings", total)
+        .where(F.col("canonical_term").isNotNull())
+        .select(
+            "job_category",
+            "canonical_term",
+            "postings",
+            "category_postings",
+            (F.col("postings") / F.col("category_postings")).alias("share"),
+        )
     )
 
 
-def employer_technology_profile(tech: DataFrame, silver: DataFrame) -> DataFrame:
-    """Postings per employer (exact spelling) and technology."""
-    return (
-        _exploded_terms(tech)
-        .join(silver.select(*KEY, "employer"), KEY)
-        .groupBy("employer", "canonical_term")
-        .agg(F.count(F.lit(1)).alias("postings"))
+def employer_technology_profile(tech: DataFrame) -> DataFrame:
+    """Postings per employer (exact spelling) and technology (``tech`` carries ``employer``)."""
+    return _exploded_terms(tech, "employer").groupBy("employer", "canonical_term").agg(
+        F.count(F.lit(1)).alias("postings")
     )
 
 

@@ -126,15 +126,16 @@ def term_frequency(spark: SparkSession, root: str) -> DataFrame:
     return reports.term_frequency(_technologies(spark, root))
 
 
+def _carrying(spark: SparkSession, root: str, *carry: str) -> DataFrame:
+    return marts.posting_technologies(silver_postings(spark, root), tech_terms(spark, root), carry)
+
+
 def postings_with_all_terms(spark: SparkSession, root: str, terms: tuple[str, ...] = DEFAULT_TERMS) -> DataFrame:
-    silver = silver_postings(spark, root)
-    tech = marts.posting_technologies(silver, tech_terms(spark, root))
-    return reports.postings_with_all_terms(tech, silver, list(terms))
+    return reports.postings_with_all_terms(_carrying(spark, root, "title", "employer"), list(terms))
 
 
 def technology_trends_monthly(spark: SparkSession, root: str) -> DataFrame:
-    silver = silver_postings(spark, root)
-    return reports.technology_trends_monthly(marts.posting_technologies(silver, tech_terms(spark, root)), silver)
+    return reports.technology_trends_monthly(_carrying(spark, root, "posted_date"))
 
 
 def technology_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -142,13 +143,12 @@ def technology_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def technology_share_by_category(spark: SparkSession, root: str) -> DataFrame:
-    silver = silver_postings(spark, root)
-    return reports.technology_share_by_category(marts.posting_technologies(silver, tech_terms(spark, root)), silver)
+    tagged = marts.all_posting_technologies(silver_postings(spark, root), tech_terms(spark, root), ("job_category",))
+    return reports.technology_share_by_category(tagged)
 
 
 def employer_technology_profile(spark: SparkSession, root: str) -> DataFrame:
-    silver = silver_postings(spark, root)
-    return reports.employer_technology_profile(marts.posting_technologies(silver, tech_terms(spark, root)), silver)
+    return reports.employer_technology_profile(_carrying(spark, root, "employer"))
 
 
 def freshness_check(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
