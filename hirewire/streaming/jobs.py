@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from hirewire.functions import rules
 from hirewire.operators import postings
@@ -151,16 +152,13 @@ def mentioned_terms(text: Column, pairs: list[tuple[str, str]]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(hits)))
 
 
-def tag_rows(raw_stream: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+def tag_rows(raw: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """Each raw row with the technologies it mentions; rows with none are dropped.
 
     The tagged row is wrapped in a zero-or-one element array and expanded with
     ``inline``: a plain ``where(size(terms) > 0)`` would be pushed below the
-    projection and evaluate every pattern twice per row.  Rows are spread
-    round-robin over the cluster first, because matching is CPU-bound while
-    input files may be few and large.
+    projection and evaluate every pattern twice per row.
     """
-    spark = raw_stream.sparkSession
     text = rules.match_text("title", "description")
     row = F.struct(
         F.col("source_file").alias("source_file"),
@@ -168,15 +166,36 @@ def tag_rows(raw_stream: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
         F.col("as3_job_id").alias("as3_job_id"),
         mentioned_terms(text, pairs).alias("terms"),
     )
-    spread = raw_stream.repartition(spark.sparkContext.defaultParallelism)
-    return spread.select(F.inline(F.filter(F.array(row), lambda r: F.size(r["terms"]) > 0)))
+    return raw.select(F.inline(F.filter(F.array(row), lambda r: F.size(r["terms"]) > 0)))
+
+
+def spread(batch: DataFrame) -> DataFrame:
+    """Matching is CPU-bound: a micro-batch read as fewer partitions than the
+    cluster has cores (a few small files) is spread round-robin first.  Large
+    batches already arrive split into many partitions and are left alone, so
+    at scale no row is shuffled for this."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
 
 
 def run_tag_technologies(raw_stream: DataFrame, terms: DataFrame, work: str) -> DataFrame:
-    tagged = tag_rows(raw_stream, inline_terms(terms))
+    """Append the tagged rows of every micro-batch to ``<work>/tagged_rows``.
+
+    Each micro-batch writes its own ``batch_id=<n>`` folder with overwrite,
+    so a replayed micro-batch replaces its own rows instead of adding them again.
+    """
+    pairs = inline_terms(terms)
     out = f"{work}/tagged_rows"
-    _run(tagged.writeStream.format("parquet").option("path", out).outputMode("append"), f"{work}/_checkpoints/tag")
-    return raw_stream.sparkSession.read.parquet(out)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tag_rows(spread(batch), pairs).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    _run(raw_stream.writeStream.foreachBatch(write_batch), f"{work}/_checkpoints/tag")
+    spark = raw_stream.sparkSession
+    try:
+        return spark.read.parquet(out).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], "source_file string, id string, as3_job_id string, terms array<string>")
 
 
 def run_merge_silver(raw_stream: DataFrame, work: str, template_raw: DataFrame) -> DataFrame:
