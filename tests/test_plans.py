@@ -50,3 +50,19 @@ def test_dictionary_is_broadcast_and_postings_are_not_reshuffled(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan(reports.freshness_check(spark, sf001))
     assert "description" not in text
+
+
+def test_review_sample_limits_each_category_before_the_shuffle(spark, sf001):
+    from hirewire.plans import reviews
+
+    text = plan(reviews.sample_postings_for_review(spark, sf001))
+    assert text.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.technology_share_by_category, reports.postings_with_all_terms, reports.employer_technology_profile],
+)
+def test_tag_reports_build_the_cleaned_table_once(spark, sf001, job):
+    text = plan(job(spark, sf001))
+    assert text.count("raw_postings.parquet") == 1
