@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewire.functions import rules
+from hirewire.functions.needles import required_literals
 from hirewire.operators.postings import KEY, SILVER_COLUMNS
 
 EVALUATION_COLUMNS = [
@@ -65,14 +66,35 @@ def salary_pattern_hits(silver: DataFrame) -> DataFrame:
 
 
 def _term_slices(terms: DataFrame) -> list[DataFrame]:
-    """The dictionary, as slices small enough to broadcast."""
+    """The dictionary as slices small enough to broadcast, each term with the
+    literals every match of its pattern contains (``_needles``, null when the
+    pattern gives no safe literal).
+
+    The dictionary's size is checked first; each slice is at most
+    ``MAX_BROADCAST_TERMS`` rows and is broadcast whole, so preparing it on
+    the driver adds nothing the broadcast does not already ship.
+    """
     pairs = terms.select("canonical_term", "match_pattern")
     n = pairs.count()
-    if n <= MAX_BROADCAST_TERMS:
-        return [pairs]
-    slices = math.ceil(n / MAX_BROADCAST_TERMS)
+    slices = max(1, math.ceil(n / MAX_BROADCAST_TERMS))
     bucket = F.pmod(F.xxhash64("canonical_term"), F.lit(slices))
-    return [pairs.where(bucket == i) for i in range(slices)]
+    out = []
+    for i in range(slices):
+        piece = pairs if slices == 1 else pairs.where(bucket == i)
+        rows = [(t, p, required_literals(p)) for t, p in piece.toLocalIterator()]
+        out.append(
+            terms.sparkSession.createDataFrame(
+                rows, "canonical_term string, match_pattern string, _needles array<string>"
+            )
+        )
+    return out
+
+
+def term_condition(text: Column, pattern: Column, needles: Column) -> Column:
+    """``text rlike pattern``, tried only when one of the pattern's required
+    literals occurs in the text (a plain substring search)."""
+    present = F.exists(needles, lambda lit: F.contains(text, lit))
+    return (needles.isNull() | present) & F.rlike(text, pattern)
 
 
 def match_terms(
@@ -90,6 +112,7 @@ def match_terms(
     ``match_pattern`` is a Java regular expression found anywhere in the text.
     The dictionary is broadcast (its size is checked first); the postings side
     is never shuffled for the join, and its partitioning carries through.
+    Each pattern is only run on texts containing one of its required literals.
     With ``keep_unmatched`` every posting also appears once with a null term
     (a left outer join), so per-posting totals need no second pass.
     """
@@ -99,7 +122,9 @@ def match_terms(
         text = text.where(F.col("_text").isNotNull())
     how = "left" if keep_unmatched else "inner"
     parts = [
-        text.join(F.broadcast(piece), F.expr("_text rlike match_pattern"), how).select(*keep, "canonical_term")
+        text.join(
+            F.broadcast(piece), term_condition(F.col("_text"), F.col("match_pattern"), F.col("_needles")), how
+        ).select(*keep, "canonical_term")
         for piece in _term_slices(terms)
     ]
     matched = parts[0]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hirewire.functions import rules
+from hirewire.functions.needles import required_literals
 from hirewire.operators import postings
 from hirewire.plans import versions
 from hirewire.plans.incremental import MaintainedStore
@@ -147,9 +148,20 @@ def inline_terms(terms: DataFrame) -> list[tuple[str, str]]:
 
 
 def mentioned_terms(text: Column, pairs: list[tuple[str, str]]) -> Column:
-    """Sorted distinct terms whose pattern is found in ``text`` (literal patterns)."""
-    hits = F.array(*[F.when(text.rlike(p), F.lit(t)) for t, p in pairs])
-    return F.array_sort(F.array_distinct(F.array_compact(hits)))
+    """Sorted distinct terms whose pattern is found in ``text`` (literal
+    patterns, each tried only when one of its required literals occurs)."""
+    hits = []
+    for term, pattern in pairs:
+        cond = text.rlike(pattern)
+        needles = required_literals(pattern)
+        if needles:
+            present = None
+            for lit in needles:
+                found = F.instr(text, lit) > 0
+                present = found if present is None else present | found
+            cond = present & cond
+        hits.append(F.when(cond, F.lit(term)))
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
 
 
 def tag_rows(raw: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
