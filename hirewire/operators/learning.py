@@ -103,7 +103,7 @@ def train_relevance_classifier(deduped: DataFrame, reviews: DataFrame) -> DataFr
     finally:
         examples.unpersist()
     scored = model.transform(_relevance_features(deduped.select(*KEY, "title")))
-    score = vector_to_array("probability")[1]
+    score = F.get(vector_to_array("probability"), 1)
     return scored.select(
         "external_job_id", "source_platform", score.alias("score"), (score >= 0.5).alias("relevant")
     )

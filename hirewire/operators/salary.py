@@ -77,7 +77,7 @@ def _amounts(snippet: Column) -> Column:
 def _currency(snippet: Column) -> Column:
     token = F.regexp_extract(snippet, r"(DKK|USD|EUR|NOK|SEK|GBP|\$|€|£)", 1)
     mapping = F.create_map(*[F.lit(x) for pair in CURRENCY_CODES.items() for x in pair])
-    return F.element_at(mapping, token)
+    return F.try_element_at(mapping, token)
 
 
 def _period(description: Column, snippet: Column) -> Column:
