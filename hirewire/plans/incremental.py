@@ -31,6 +31,7 @@ class MaintainedStore:
         self._empty_tech = (
             merge.empty_like(marts.posting_technologies(self._empty_silver, terms)) if terms is not None else None
         )
+        self._writers = {name: versions.VersionWriter(self.table(name)) for name in ("state", "silver", "technologies")}
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -46,10 +47,10 @@ class MaintainedStore:
         tech = self._read("technologies", prior, self._empty_tech) if self.terms is not None else None
         result = merge.merge_batch(state, silver, postings.conform_postings(batch_raw), tech, self.terms)
         # Tables are written newest-dependent last: the state version marks the merge done.
-        versions.write_version(result.silver, self.table("silver"), version)
+        self._writers["silver"].write(result.silver, version)
         if result.technologies is not None:
-            versions.write_version(result.technologies, self.table("technologies"), version)
-        versions.write_version(result.state, self.table("state"), version)
+            self._writers["technologies"].write(result.technologies, version)
+        self._writers["state"].write(result.state, version)
 
     def silver(self) -> DataFrame:
         return versions.read_latest(self.spark, self.table("silver"), self._empty_silver).select(

@@ -53,12 +53,13 @@ def _run(query_builder, checkpoint: str) -> None:
 def upsert_stream(aggregated: DataFrame, key: list[str], table: str, checkpoint: str) -> None:
     """Apply a keyed aggregate's updated rows to a versioned table."""
     spark = aggregated.sparkSession
+    writer = versions.VersionWriter(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         prior = versions.latest_before(spark, table, batch_id)
         current = batch.limit(0) if prior is None else versions.read_version(spark, table, prior)
         updated = current.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        versions.write_version(updated.select(*batch.columns), table, batch_id)
+        writer.write(updated.select(*batch.columns), batch_id)
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 

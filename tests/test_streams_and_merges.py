@@ -130,3 +130,13 @@ def test_stream_tagging_matches_batch_tagging(spark, tmp_path, sf001):
         if found:
             expected.append((r["source_file"], r["id"], r["as3_job_id"], found))
     assert sorted((r[0], r[1], r[2], list(r[3])) for r in got.collect()) == sorted(expected)
+
+
+def test_old_versions_written_in_this_run_are_removed(spark, tmp_path):
+    raw = raw_rows(spark, captures())
+    src = str(tmp_path / "src")
+    _write_files(spark, raw, src, 4)
+    work = str(tmp_path / "work")
+    jobs.run_merge_silver(jobs.table_stream(spark, src + "/part*", max_files_per_trigger=1), work, raw)
+    kept = sorted(d for d in os.listdir(f"{work}/silver") if d.startswith("v="))
+    assert kept == ["v=2", "v=3"]
