@@ -177,3 +177,76 @@ def test_month_start_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert micros == int(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+MORE_TITLES = [
+    ("AI Engineer", "ai_engineer", True),
+    ("Data Science Product Manager", "data_scientist", True),
+    ("Power BI Consultant", "business_intelligence", True),
+    ("BI Data Analyst", "business_intelligence", True),
+    ("Data Scientist / Data Engineer", "data_engineer", True),
+    ("Data Engineering Manager", "other", True),
+    ("Technical Product Manager, Data Platform", "other", False),
+    ("Business Analyst / Agile Coach, Digital, Data & IT", "other", True),
+    ("Pricing Specialist that turns click data into the next price", "other", True),
+    ("Business Analyst", "other", False),
+    ("Programme Manager, Data", "other", True),
+    ("GenAI Engineer", "other", False),
+    ("Bi-lingual Support Agent", "business_intelligence", True),
+    ("Project Manager, Data Migration", "other", False),
+]
+
+
+@pytest.mark.parametrize("title,category,kept", MORE_TITLES)
+def test_more_title_rules(spark, title, category, kept):
+    test_title_rules(spark, title, category, kept)
+
+
+@pytest.mark.parametrize(
+    "raw,site,method",
+    [
+        ("www.LinkedIn.dk", "linkedin.dk", None),
+        ("Jobindex.dk (Direct)", "jobindex.dk", "Direct"),
+        ("jobs.example () (A) (B)", "jobs.example", "A"),
+    ],
+)
+def test_more_origins(spark, raw, site, method):
+    test_origin_and_capture_method(spark, raw, site, method)
+
+
+@pytest.mark.parametrize(
+    "text,snippet,pattern",
+    [
+        ("DKK 800,000 - DKK 1,100,000", "DKK 800,000 - DKK 1,100,000", "leading"),
+        ("DKK584.000,00---876.000,00", "DKK584.000,00---876.000,00", "leading"),
+        ("3520 EUR to 5280 EUR", "3520 EUR to 5280 EUR", "per_number"),
+        ("$120K–$150K", "$120K–$150K", "leading"),
+        ("€50,000 - €60,000 yearly", "€50,000 - €60,000 ", "leading"),
+        ("10 to 20 EUR or USD 30 - 40", "USD 30 - 40", "leading"),
+        ("revenue of EUR 5 billion", None, None),
+        ("dkk 100 - 200", None, None),
+        ("45.000 - 55.000 kr.", None, None),
+    ],
+)
+def test_salary_snippet_and_winning_pattern(spark, text, snippet, pattern):
+    assert one(spark, rules.salary_range, text) == snippet
+    if pattern is not None:
+        chosen = dict(rules.SALARY_PATTERNS)[pattern]
+        assert one(spark, lambda c: rules.salary_match(c, chosen), text) == snippet
+
+
+def test_freshness_status_thresholds(spark):
+    from hirewire.operators import reports
+
+    as_of = dt.datetime(2026, 3, 10, 12, 0, tzinfo=dt.timezone.utc)
+    uploads = spark.createDataFrame(
+        [
+            ("a", as_of.replace(tzinfo=None) - dt.timedelta(hours=25)),
+            ("b", as_of.replace(tzinfo=None) - dt.timedelta(hours=27)),
+            ("c", as_of.replace(tzinfo=None) - dt.timedelta(hours=51)),
+            ("d", as_of.replace(tzinfo=None) + dt.timedelta(hours=3)),
+        ],
+        "source_platform string, file_modification_time timestamp",
+    )
+    got = {r["source_platform"]: (round(r["age_hours"], 6), r["status"]) for r in reports.freshness(uploads, as_of).collect()}
+    assert got == {"a": (25.0, "pass"), "b": (27.0, "warn"), "c": (51.0, "error"), "d": (-3.0, "pass")}
