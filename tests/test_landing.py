@@ -159,3 +159,15 @@ def test_build_jobs_replace_published_tables_in_full(spark, sf001, tmp_path):
     assert again.count() == first
     silver = cleaning.build_silver_postings(spark, sf001, target=str(tmp_path / "silver"))
     assert spark.table("silver_postings").count() == silver.count()
+
+
+def test_refresh_can_include_the_search_card_feed(spark, site, sf001):
+    land, wh = site
+    terms = spark.read.parquet(os.path.join(sf001, "tech_terms.parquet"))
+    _write(os.path.join(land, "as3"), "scan_2026-03-01.json", [record(1)])
+    # made-up search cards for the test
+    cards = [{"category": "Data", "cardText": "Data Engineer\nExample A/S\nAarhus", "jobId": "C1", "description": "spark"}]
+    _write(os.path.join(land, "linkedin"), "cards_2026-03-01.json", cards)
+    refresh.daily_refresh(spark, land, wh, terms, strict=False, card_feed="linkedin")
+    silver = spark.read.parquet(f"{wh}/silver")
+    assert sorted((r["source_platform"], r["external_job_id"]) for r in silver.collect()) == [("as3", "J1"), ("linkedin", "C1")]
