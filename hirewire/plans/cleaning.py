@@ -15,6 +15,7 @@ from hirewire.sources.tables import CARD_POSTINGS, RAW_POSTINGS, read_table
 
 
 def raw_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The landed posting-shaped captures under ``root``."""
     return read_table(spark, root, RAW_POSTINGS)
 
 
@@ -54,18 +55,22 @@ def build_multi_source_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def posted_date_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How every distinct publication-date text parses, to find formats the date rule rejects."""
     return audits.posted_date_parse_audit(raw_postings(spark, root))
 
 
 def snapshot_date_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Capture date read from each landed file's path, to find undated or doubly dated files."""
     return audits.snapshot_date_audit(raw_postings(spark, root))
 
 
 def title_classification_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Role category and keep decision for every distinct raw title, to review the title rules."""
     return audits.title_classification_audit(raw_postings(spark, root))
 
 
 def origin_site_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised origin site and capture method for every distinct raw origin value."""
     return audits.origin_site_audit(raw_postings(spark, root))
 
 
@@ -75,26 +80,32 @@ def quarantine_keyless_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_records_in_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows delivered more than once, identical in every column (overlapping result pages)."""
     return audits.duplicate_records(raw_postings(spark, root))
 
 
 def employer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Employer names that differ only in case or spacing, which split one firm's trend counts."""
     return audits.employer_name_variants(raw_postings(spark, root))
 
 
 def posting_capture_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per posting: captures, files, first and last capture date and upload, distinct titles."""
     return audits.capture_history(raw_postings(spark, root))
 
 
 def snapshot_file_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: rows, keyless rows, distinct postings and postings seen there first."""
     return audits.snapshot_file_profile(raw_postings(spark, root))
 
 
 def new_postings_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and capture date: postings captured and postings captured for the first time."""
     return audits.new_postings_per_snapshot(raw_postings(spark, root))
 
 
 def late_upload_report(spark: SparkSession, root: str) -> DataFrame:
+    """Files uploaded after newer snapshots of their feed, whose postings can override fresher captures."""
     return audits.late_upload_report(raw_postings(spark, root))
 
 

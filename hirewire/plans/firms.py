@@ -32,14 +32,17 @@ def canonical_employer_month_totals(spark: SparkSession, root: str) -> DataFrame
 
 
 def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of postings that look like reposts of one job: same employer and title, published close together."""
     return employers.repost_clusters(dedup_latest_postings(spark, root))
 
 
 def cross_source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many search-card postings also appear among the main feed's crawled postings."""
     return employers.cross_source_coverage(raw_postings(spark, root), read_table(spark, root, CARD_POSTINGS))
 
 
 def parse_salary_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric lower and upper pay, currency and period of every disclosed pay range."""
     return salary.parse_salary_amounts(marts.postings_with_salary(silver_postings(spark, root)))
 
 

@@ -16,6 +16,7 @@ def _published(df: DataFrame, target: str | None) -> DataFrame:
 
 
 def tech_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The technology dictionary under ``root``."""
     return read_table(spark, root, TECH_TERMS)
 
 

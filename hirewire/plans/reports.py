@@ -33,14 +33,17 @@ def _technologies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employer_month_totals(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
+    """Postings per employer in one publication month, summed over role categories."""
     return reports.employer_totals(_trends(spark, root), month)
 
 
 def rank_employers_in_month(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
+    """Every employer of a month ranked by total postings; ties share a rank."""
     return reports.rank_employers(_trends(spark, root), month)
 
 
 def trends_for_month(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Trend rows of the calendar month before ``as_of``."""
     return reports.trends_for_month(_trends(spark, root), as_of)
 
 
@@ -50,50 +53,62 @@ def top_employers_last_month(spark: SparkSession, root: str, as_of: dt.date = DE
 
 
 def employer_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Dated postings per employer and role category over the whole period."""
     return reports.employer_category_totals(_trends(spark, root))
 
 
 def employer_month_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change of each employer's posting total."""
     return reports.employer_month_growth(_trends(spark, root))
 
 
 def category_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mix of role categories, with each category's share of the month."""
     return reports.category_mix_by_month(silver_postings(spark, root))
 
 
 def language_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly count of cleaned postings by guessed language."""
     return reports.language_mix_by_month(silver_postings(spark, root))
 
 
 def seniority_mix_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """How stated seniority levels spread across role categories."""
     return reports.seniority_mix_by_category(silver_postings(spark, root))
 
 
 def origin_site_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned postings per origin job board and capture method, with shares."""
     return reports.origin_site_mix(silver_postings(spark, root))
 
 
 def salary_disclosure_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each role category's postings that disclose a pay range."""
     return reports.salary_disclosure_rate(silver_postings(spark, root))
 
 
 def posting_age_at_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Days from publication to capture per origin site, to spot stale postings."""
     return reports.posting_age_at_capture(silver_postings(spark, root))
 
 
 def language_score_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of the Danish-letter score, to check the language threshold's margin."""
     return reports.language_score_profile(silver_postings(spark, root))
 
 
 def undated_postings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned postings left out of the trends because their date text does not parse."""
     return reports.undated_postings(enriched_postings(spark, root))
 
 
 def approx_distinct_employers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct employer spellings publishing each month."""
     return reports.approx_distinct_employers_by_month(silver_postings(spark, root))
 
 
 def approx_description_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of description length per category."""
     return reports.approx_description_length_quantiles(silver_postings(spark, root))
 
 
@@ -111,18 +126,22 @@ def approx_distinct_keys_by_snapshot_month(spark: SparkSession, root: str, rsd:
 
 
 def latest_postings(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    """The most recently published postings of the evaluation feed."""
     return reports.latest_postings(marts.evaluation_feed(silver_postings(spark, root)), n)
 
 
 def poll_evaluation_feed(spark: SparkSession, root: str, cursor: dt.date = DEFAULT_CURSOR_DATE) -> DataFrame:
+    """Evaluation-feed postings captured after the caller's date cursor."""
     return reports.poll_since(marts.evaluation_feed(silver_postings(spark, root)), cursor)
 
 
 def poll_feed_by_upload_time(spark: SparkSession, root: str, cursor: dt.datetime = DEFAULT_CURSOR_TIME) -> DataFrame:
+    """Evaluation-feed postings uploaded at or after the caller's timestamp cursor (inclusive)."""
     return reports.poll_by_upload_time(silver_postings(spark, root), cursor)
 
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Number of cleaned postings mentioning each technology."""
     return reports.term_frequency(_technologies(spark, root))
 
 
@@ -131,23 +150,28 @@ def _carrying(spark: SparkSession, root: str, *carry: str) -> DataFrame:
 
 
 def postings_with_all_terms(spark: SparkSession, root: str, terms: tuple[str, ...] = DEFAULT_TERMS) -> DataFrame:
+    """Postings that mention every one of a set of technologies, with title and employer."""
     return reports.postings_with_all_terms(_carrying(spark, root, "title", "employer"), list(terms))
 
 
 def technology_trends_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly count of postings mentioning each technology, by publication month."""
     return reports.technology_trends_monthly(_carrying(spark, root, "posted_date"))
 
 
 def technology_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """How often two technologies are mentioned by the same posting."""
     return reports.technology_pairs(_technologies(spark, root))
 
 
 def technology_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each role category's postings that mention each technology."""
     tagged = marts.all_posting_technologies(silver_postings(spark, root), tech_terms(spark, root), ("job_category",))
     return reports.technology_share_by_category(tagged)
 
 
 def employer_technology_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which technologies each employer's postings mention, and how often."""
     return reports.employer_technology_profile(_carrying(spark, root, "employer"))
 
 
