@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hirewire.functions import rules
 from hirewire.operators.postings import KEY
 from hirewire.operators.reviews import language_examples
+from hirewire.session import ensure_checkpoint_dir
 
 LANGUAGES = ["danish", "english", "swedish"]
 WORD_SPLIT = r"[^\p{L}]+"
@@ -56,9 +57,12 @@ def predict_language(model: PipelineModel, labels: list[str], postings: DataFram
 def train_language_classifier(deduped: DataFrame, reviews: DataFrame) -> DataFrame:
     """Learn the description language from reviews and label every deduplicated posting.
 
-    The examples (one per review) are persisted while the label index and the
-    model are fitted, so the dedup behind them runs once.
+    The postings' keys and descriptions are checkpointed once, so training
+    and scoring do not each repeat the dedup; the examples (one per review)
+    are persisted while the label index and the model are fitted.
     """
+    ensure_checkpoint_dir(deduped.sparkSession)
+    deduped = deduped.where(F.col("description").isNotNull()).select(*KEY, "description").checkpoint()
     examples = language_examples(deduped, reviews).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model, labels = fit_language_model(examples)
@@ -92,7 +96,13 @@ def fit_relevance_model(examples: DataFrame, features: int = 1 << 14) -> Pipelin
 
 
 def train_relevance_classifier(deduped: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Learn which postings are relevant data roles; score every deduplicated posting."""
+    """Learn which postings are relevant data roles; score every deduplicated posting.
+
+    Only keys and titles are needed, so that narrow slice of the deduplicated
+    table is checkpointed once and read by both training and scoring.
+    """
+    ensure_checkpoint_dir(deduped.sparkSession)
+    deduped = deduped.select(*KEY, "title").checkpoint()
     labelled = reviews.where(F.col("relevant_label").isNotNull()).select(
         *KEY, F.col("relevant_label").cast("double").alias("label")
     )
