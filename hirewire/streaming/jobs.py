@@ -118,13 +118,13 @@ def run_rows_per_file(raw_stream: DataFrame, card_stream: DataFrame, work: str)
 
 
 def upload_hours(raw_stream: DataFrame, card_stream: DataFrame) -> DataFrame:
-    """Rows per feed, hour of upload (UTC-aligned) and file; files are counted
+    """Rows per feed, one-hour upload window (aligned to UTC hours) and file; files are counted
     per hour afterwards from this keyed state, since a distinct count cannot be
     kept by a streaming aggregate directly."""
     rows = keyed_rows(raw_stream, card_stream)
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("file_modification_time")) / 3600) * 3600)
-    return rows.groupBy("source_platform", hour.alias("window_start"), "source_file").agg(
-        F.count(F.lit(1)).alias("rows")
+    hour = F.window("file_modification_time", "1 hour")
+    return rows.groupBy("source_platform", hour, "source_file").agg(F.count(F.lit(1)).alias("rows")).select(
+        "source_platform", F.col("window.start").alias("window_start"), "source_file", "rows"
     )
 
 
