@@ -51,15 +51,23 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def upsert_stream(aggregated: DataFrame, key: list[str], table: str, checkpoint: str) -> None:
-    """Apply a keyed aggregate's updated rows to a versioned table."""
+    """Apply a keyed aggregate's updated rows to a versioned table.
+
+    The micro-batch is persisted while it is used twice (its keys and its
+    rows), so the stateful aggregate behind it runs once per micro-batch.
+    """
     spark = aggregated.sparkSession
     writer = versions.VersionWriter(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prior = versions.latest_before(spark, table, batch_id)
-        current = batch.limit(0) if prior is None else versions.read_version(spark, table, prior)
-        updated = current.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        writer.write(updated.select(*batch.columns), batch_id)
+        batch.persist()
+        try:
+            prior = versions.latest_before(spark, table, batch_id)
+            current = batch.limit(0) if prior is None else versions.read_version(spark, table, prior)
+            updated = current.join(batch.select(*key), key, "left_anti").unionByName(batch)
+            writer.write(updated.select(*batch.columns), batch_id)
+        finally:
+            batch.unpersist()
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
