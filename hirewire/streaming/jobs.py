@@ -53,21 +53,27 @@ def _run(query_builder, checkpoint: str) -> None:
 def upsert_stream(aggregated: DataFrame, key: list[str], table: str, checkpoint: str) -> None:
     """Apply a keyed aggregate's updated rows to a versioned table.
 
-    The micro-batch is persisted while it is used twice (its keys and its
-    rows), so the stateful aggregate behind it runs once per micro-batch.
+    One full outer join of the stored table with the micro-batch (a batch
+    row replaces the stored row of its key), so the stateful aggregate behind
+    the micro-batch is evaluated once.
     """
     spark = aggregated.sparkSession
     writer = versions.VersionWriter(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            prior = versions.latest_before(spark, table, batch_id)
-            current = batch.limit(0) if prior is None else versions.read_version(spark, table, prior)
-            updated = current.join(batch.select(*key), key, "left_anti").unionByName(batch)
-            writer.write(updated.select(*batch.columns), batch_id)
-        finally:
-            batch.unpersist()
+        prior = versions.latest_before(spark, table, batch_id)
+        if prior is None:
+            writer.write(batch, batch_id)
+            return
+        current = versions.read_version(spark, table, prior).alias("c")
+        fresh = batch.withColumn("_in_batch", F.lit(True)).alias("b")
+        on = [F.col(f"c.{k}") == F.col(f"b.{k}") for k in key]
+        values = [c for c in batch.columns if c not in key]
+        updated = current.join(fresh, on, "full_outer").select(
+            *[F.coalesce(F.col(f"b.{k}"), F.col(f"c.{k}")).alias(k) for k in key],
+            *[F.when(F.col("b._in_batch"), F.col(f"b.{v}")).otherwise(F.col(f"c.{v}")).alias(v) for v in values],
+        )
+        writer.write(updated.select(*batch.columns), batch_id)
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
