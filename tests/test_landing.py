@@ -171,3 +171,25 @@ def test_refresh_can_include_the_search_card_feed(spark, site, sf001):
     refresh.daily_refresh(spark, land, wh, terms, strict=False, card_feed="linkedin")
     silver = spark.read.parquet(f"{wh}/silver")
     assert sorted((r["source_platform"], r["external_job_id"]) for r in silver.collect()) == [("as3", "J1"), ("linkedin", "C1")]
+
+
+def test_refresh_quarantines_keyless_rows_and_reports_ingest_counts(spark, site, sf001):
+    land, wh = site
+    terms = spark.read.parquet(os.path.join(sf001, "tech_terms.parquet"))
+    feed = os.path.join(land, "as3")
+    _write(feed, "scan_2026-03-01.json", [record(1), record(2, as3_job_id=None), record(3, as3_job_id="")])
+    # made-up truncated file for the test
+    _write(feed, "scan_2026-03-02.json", None, raw_text='[{"id": "4", "tit')
+    report = refresh.daily_refresh(spark, land, wh, terms, strict=False)
+    assert report.count() == 17
+    assert spark.read.parquet(f"{wh}/quarantine_keyless").count() == 1
+    ingest = {r["check_name"]: r["failing"] for r in spark.read.parquet(f"{wh}/reports/ingest").collect()}
+    assert ingest == {"keyless_rows": 1, "corrupt_files": 1}
+    refresh.daily_refresh(spark, land, wh, terms, strict=True)
+    _write(feed, "scan_2026-03-03.json", [record(5, company=None)])
+    from hirewire.operators.quality import QualityCheckFailed
+
+    with pytest.raises(QualityCheckFailed):
+        refresh.daily_refresh(spark, land, wh, terms, strict=True)
+    failing = {(r["dataset"], r["column_name"]): r["failing"] for r in spark.read.parquet(f"{wh}/reports/quality").collect()}
+    assert failing[("trends", "employer")] == 1
