@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirewire.llm.batches import small
+
 _WORD_BYTES = bytes(range(0x30, 0x3A)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _NORMAL = bytes(b if (b := _LOWER[i]) in _WORD_BYTES else 0x20 for i in range(256))
@@ -119,8 +121,8 @@ def find_benchmark_passages(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = build_automaton(windows)
-        for batch in batches:
-            n_words, n_hit, items, spans = zip(*(scan(text, automaton) for text in batch["text"].to_pylist()), strict=True) if len(batch) else [[]] * 4
+        for batch in small(batches):
+            n_words, n_hit, items, spans = zip(*(scan(text, automaton) for text in batch["text"].to_pylist()), strict=True)
             columns = [batch["doc_id"].cast(pa.int64()), n_words, n_hit, items, spans]
             yield pa.RecordBatch.from_arrays([pa.array(x, t.type) for x, t in zip(columns, ARROW, strict=True)], schema=ARROW)
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirewire.llm.batches import small
 from hirewire.llm.components import connected_components
 from hirewire.llm.hashing import chunks, mix, shingles, word_hashes
 from hirewire.llm.signature_tree import connect_similar
@@ -40,7 +41,7 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
     """Number of shingles and two independent sums of their hashes for each document."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets = list(shingle_sets(batch["text"].to_pylist(), size))
             sums = [np.array([mix(s, k).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for k in (1, 2)]
             columns = [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[0]), pa.array(sums[1])]
@@ -97,7 +98,7 @@ def part_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in small(batches):
             keys, ids = [], []
             for doc_id, members in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"].to_pylist(), size), strict=True):
                 mark = (len(members), int(mix(members, 1).sum(dtype=np.uint64)), int(mix(members, 2).sum(dtype=np.uint64)))

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hirewire.llm.batches import small
+
 MAGIC = 0x53544942
 BLOCK = 1 << 16
 TRAILER = struct.Struct("<QQII")
@@ -169,15 +171,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         encoder, files, writer = WordEncoder(tokenizer, end_id), open_folder(folder), None
         shard = TaskContext.get().partitionId()
         path = f"{files[1]}/ids/{shard:07d}-{uuid.uuid4().hex}.bits"
-        for batch in batches:
+        for batch in small(batches):
             if batch["doc_id"].null_count:
                 raise ValueError("a document without doc_id can't be written")
             if writer is None:
                 files[0].create_dir(f"{files[1]}/ids", recursive=True)
                 writer = ShardWriter(files[0].open_output_stream(path), bits)
-            for i in range(0, len(batch), 512):
-                part = batch.slice(i, 512)
-                writer.add(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist()))
+            writer.add(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()))
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n_docs": len(writer.docs), "n_ids": writer.starts[-1]}])
