@@ -12,7 +12,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -50,44 +50,51 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, n_shingles long, f1 long, f2 long")
 
 
-@cache
-def size_ranges(percent: int) -> list[tuple[int, int, int, np.ndarray]]:
-    """Ranges of set sizes: smallest, largest, empty parts that a set can skip, and the inner borders of the parts.
+def size_ranges() -> Iterator[tuple[int, int]]:
+    """Smallest and largest size of consecutive ranges of set sizes."""
+    low = 1
+    while True:
+        high = low * 13 // 10
+        yield low, high
+        low = high + 1
+
+
+@lru_cache(4096)
+def partitions_of(n: int, percent: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """The ways in which a set of ``n`` hashes is cut into parts: one for each range that holds sizes of similar
+    sets at least as large.  Each has the number of empty parts that a set can skip, and the parts' borders and salts.
 
     Two similar sets of which the larger has at most ``high`` members differ in at
     most ``2 * high * (100 - percent) / (100 + percent)`` of them.  With ``spare``
     more parts than that and one, they also agree in a part that isn't empty,
-    unless both have more than ``spare`` empty ones.  Ranges in which similar sets
-    are equal have no parts.
+    unless both have more than ``spare`` empty ones.  Where similar sets are equal,
+    there are no parts.
     """
-    ranges, low = [], 1
-    while low < 1 << 27:
-        high = low * 13 // 10
+    found = []
+    for low, high in size_ranges():
+        if percent * low > 100 * n:
+            return found
         different = 2 * high * (100 - percent) // (100 + percent)
-        spare = 1 + different // 16
-        n_parts = different + 1 + spare
-        if different:
-            ranges.append((low, high, spare, (np.arange(1, n_parts) * (2.0**64 / n_parts)).astype(np.uint64)))
-        low = high + 1
-    return ranges
+        if high >= n and different:
+            spare = 1 + different // 16
+            n_parts = different + 1 + spare
+            salts = mix(np.arange(n_parts, dtype=np.uint64), low % 1000)
+            found.append((spare, (np.arange(1, n_parts) * (2.0**64 / n_parts)).astype(np.uint64), salts))
 
 
 def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set, for each size range that its larger or equal partners can have."""
-    n, found = len(members), [np.empty(0, np.uint64)]
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(members, 3), dtype=np.uint64)))
-    for low, high, spare, borders in size_ranges(percent):
-        if percent * low > 100 * n:
-            break
-        if high < n:
-            continue
-        edges = np.concatenate(([0], np.searchsorted(members, borders), [n]))
-        filled = np.diff(edges) > 0
-        if len(filled) - filled.sum() > spare:
-            filled[:] = True
-        hashes = sums[edges[1:]] - sums[edges[:-1]] + np.arange(len(filled), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        found.append(mix(hashes[filled], low + 100))
-    return np.concatenate(found)
+    """Hashes of a set's parts, for every way of :func:`partitions_of`."""
+    n, found = len(members), []
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(mix(members, 3), out=sums[1:])
+    for spare, borders, salts in partitions_of(n, percent):
+        edges = np.empty(len(borders) + 2, np.int64)
+        edges[0], edges[-1] = 0, n
+        edges[1:-1] = members.searchsorted(borders)
+        hashes = np.diff(sums[edges]) + salts
+        filled = edges[1:] > edges[:-1]
+        found.append(hashes if len(filled) - np.count_nonzero(filled) > spare else hashes[filled])
+    return mix(np.concatenate(found), 4) if found else np.empty(0, np.uint64)
 
 
 def part_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -15,10 +15,12 @@ unpacked by numpy at once.  Ids of a shard follow those of the shard before it.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hirewire.llm.batches import small
 
 MAGIC = 0x53544942
 BLOCK = 1 << 16
 TRAILER = struct.Struct("<QQII")
-CACHE_WORDS = 400_000
+CACHE_WORDS = 700_000
 
 
 def bits_for(vocab_size: int) -> int:
@@ -60,26 +63,71 @@ def unpack(data: bytes, n: int, bits: int) -> np.ndarray:
     return raw.view("<u4").ravel()
 
 
+LATIN = "".join(map(chr, [*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
+
+
+def _little(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordIds(dict):
+    """Ids of words as little-endian 32-bit integers, found when first asked for.
+
+    Most words are Latin letters with a few marks behind them.  Where the tokenizer
+    lower-cases, splits these apart and works on bytes, which is tried on
+    ``PROBES``, the letters go straight to its model.  All other words take its
+    whole path.
+    """
+
+    PLAIN = re.compile(f"([A-Za-z{LATIN}]+)([!-&(-/:;=>?@[-`{{-~]*)")
+    BYTES = {ord(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in LATIN}
+    PROBES = ("Word", "word,", "WORDS!!", "ab|", "Zebra.", "x?!", "It:", "don;", "Été,", "größe", "Ñandú.", "per%%%", "a***")
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__({"": b""})
+        self.tokenizer, self.stems = tokenizer, {}
+        self.direct = all(self._plain(*self.PLAIN.fullmatch(w).groups()) == self._whole(w) for w in self.PROBES)
+
+    def _whole(self, word: str) -> bytes:
+        return _little(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _plain(self, letters: str, marks: str) -> bytes:
+        stem = letters.lower()
+        if (ids := self.stems.get(stem)) is None:
+            ids = self.stems[stem] = _little([t.id for t in self.tokenizer.model.tokenize(stem.translate(self.BYTES))])
+        if marks not in self:
+            self[marks] = self._whole(marks)
+        return ids + self[marks]
+
+    def __missing__(self, word: str) -> bytes:
+        plain = self.PLAIN.fullmatch(word) if self.direct else None
+        ids = self[word] = self._plain(*plain.groups()) if plain else self._whole(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts through a cache of words.
 
     No token reaches across a space or a line feed in tokenizers that split at
-    white space and drop it, so a text's ids are those of its words.  The cache
-    starts anew when it is full, which bounds its memory.
+    white space and drop it, so a text's ids are those of its words.  A full cache
+    starts anew, which bounds the memory.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
-        self.tokenizer, self.cache, self.end = tokenizer, {"": b""}, np.uint32(end_id).astype("<u4").tobytes()
+        self.tokenizer, self.end, self.words = tokenizer, np.uint32(end_id).astype("<u4").tobytes(), WordIds(tokenizer)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of a text and the end id; a null text is empty."""
+        if len(self.words) > CACHE_WORDS:
+            self.words = WordIds(self.tokenizer)
+        words = text.replace("\n", " ").split(" ") if text else []
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)) + self.end, "<u4")
+
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text, with the end id; a null text is empty."""
-        words = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
-        if len(self.cache) > CACHE_WORDS:
-            self.cache = {"": b""}
-        new = list({w for each in words for w in each if w not in self.cache})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.cache[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, each)) + self.end, "<u4") for each in words]
+@cache
+def encoder_of(tokenizer_file: str, end_id: int) -> WordEncoder:
+    """One encoder for each Python worker, so that its cache outlasts a task."""
+    return WordEncoder(Tokenizer.from_file(tokenizer_file), end_id)
 
 
 class ShardWriter:
@@ -166,9 +214,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     spark = docs.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        bits = bits_for(max(tokenizer.get_vocab_size(), end_id + 1))
-        encoder, files, writer = WordEncoder(tokenizer, end_id), open_folder(folder), None
+        encoder, files, writer = encoder_of(tokenizer_file, end_id), open_folder(folder), None
+        bits = bits_for(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
         shard = TaskContext.get().partitionId()
         path = f"{files[1]}/ids/{shard:07d}-{uuid.uuid4().hex}.bits"
         for batch in small(batches):
@@ -177,7 +224,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             if writer is None:
                 files[0].create_dir(f"{files[1]}/ids", recursive=True)
                 writer = ShardWriter(files[0].open_output_stream(path), bits)
-            writer.add(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()))
+            writer.add(batch["doc_id"].to_pylist(), [encoder.encode(text) for text in batch["text"].to_pylist()])
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n_docs": len(writer.docs), "n_ids": writer.starts[-1]}])
