@@ -95,6 +95,14 @@ def _offsets(text: str, first: np.ndarray, after: np.ndarray) -> list[dict]:
     return [{"start": int(points[starts[a]]), "end": int(points[ends[b - 1]])} for a, b in zip(first, after, strict=True)]
 
 
+def _windows_of(benchmark: DataFrame, window: int, max_benchmark_bytes: int) -> dict[str, list[int]]:
+    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if total > max_benchmark_bytes:
+        raise ValueError(f"the benchmark holds {total} bytes of text, more than {max_benchmark_bytes}: search it in parts")
+    rows = benchmark.select("item_id", "text").distinct().collect()
+    return item_windows([(r.item_id, r.text) for r in rows], window)
+
+
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = 64 << 20
 ) -> DataFrame:
@@ -113,11 +121,7 @@ def find_benchmark_passages(
       exceed ``max_benchmark_bytes``; a larger one raises ``ValueError``, and is
       searched whole by calling this once for each part of it.
     """
-    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total > max_benchmark_bytes:
-        raise ValueError(f"the benchmark holds {total} bytes of text, more than {max_benchmark_bytes}: search it in parts")
-    rows = benchmark.select("item_id", "text").distinct().collect()
-    windows = item_windows([(r.item_id, r.text) for r in rows], window)
+    windows = _windows_of(benchmark, window, max_benchmark_bytes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = build_automaton(windows)
@@ -127,3 +131,15 @@ def find_benchmark_passages(
             yield pa.RecordBatch.from_arrays([pa.array(x, t.type) for x, t in zip(columns, ARROW, strict=True)], schema=ARROW)
 
     return docs.select("doc_id", "text").mapInArrow(search, SCHEMA)
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = 64 << 20) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that share no window with the benchmark."""
+    windows = _windows_of(benchmark, window, max_benchmark_bytes)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = build_automaton(windows)
+        for batch in small(batches):
+            yield batch.filter(pa.array([scan(text, automaton)[1] == 0 for text in batch["text"].to_pylist()]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -14,7 +14,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+NO_LETTERS = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])  # of ASCII
 CHUNK_BYTES = 1 << 18
 
 
@@ -53,11 +54,12 @@ def chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs without ASCII white space, A-Z in lower case) and the number of words before
-    each text and at the end."""
+def word_hashes(texts: list[bytes], between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (A-Z in lower case) and the number of words before each text and at the end.
+
+    ``between`` marks the byte values that separate words; the space must be one."""
     data = _LOWER[np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)]
-    blank = _BLANK[data]
+    blank = between[data]
     starts, ends = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1, np.flatnonzero(~blank[:-1] & blank[1:]) + 1
     sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTES[data] * _power(_BASE, len(data)), dtype=np.uint64)))
     words = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])

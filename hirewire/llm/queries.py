@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewire.llm import decontaminate, line_dedup, mixing, shingle_join, token_files
+from hirewire.llm import decontaminate, language_id, line_dedup, mixing, private_data, pseudo_likelihood, quality_rules, shingle_join, token_files, toxicity
 from hirewire.session import ensure_checkpoint_dir, new_work_dir
 from hirewire.sources.tables import read_table
 
@@ -62,3 +62,45 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return shingle_join.near_duplicate_components(read_table(spark, root, "documents"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those with a stated language."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = language_id.is_held_out(F.col("doc_id"))
+    found = language_id.score(docs, language_id.train(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted", "nats")
+
+
+def toxic_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are toxic, learned from the labelled ones.
+
+    The chain predicts first whether a text is of good quality and then whether it is toxic.
+    """
+    docs = read_table(spark, root, "documents")
+    chain = toxicity.train(docs, read_table(spark, root, "labels"), ["quality", "toxic"])
+    return toxicity.score(docs, chain).select("doc_id", (F.col("toxic") >= 0.5).alias("toxic"), F.col("toxic").alias("score"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How well each document's characters follow from those around them."""
+    docs = read_table(spark, root, "documents")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+
+
+def private_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data, or words that disclose it."""
+    found = private_data.find_private_data(read_table(spark, root, "documents"))
+    names = F.array(*(F.lit(k) for k in private_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    counts = (F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(private_data.PATTERNS))
+    every = F.array_sort(F.concat("base", "terms"))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are ordinary text of their language."""
+    return quality_rules.judge(read_table(spark, root, "documents"))
