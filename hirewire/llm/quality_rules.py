@@ -19,8 +19,10 @@ from hirewire.session import ensure_checkpoint_dir
 BLANKS = r"[\x20\x09-\x0D]+"
 STRIP = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]"
-#: Character classes; all other characters form one more.
-CLASSES = ["[a-z]", "[A-Z]", r"[\p{L}&&[^a-zA-Z]]", "[0-9]", r"[\x20\x09-\x0D]", "[.,;:]", "[!?]", "[#*$%&|<>]"]
+#: Character classes.  White space is one more, and all other characters, mostly lower-case letters, another: the two
+#: most frequent classes follow from lengths without a match for each character.
+CLASSES = ["[A-Z]", r"[\p{L}&&[^a-zA-Z]]", "[0-9]", "[.,;:]", "[!?]", SYMBOLS]
+POSITION_BITS = 24
 MAX_BROADCAST_LANGUAGES = 1000
 
 
@@ -60,15 +62,29 @@ def repeated_words(texts: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in windows of three, given as ``windows``, that are found twice or more.
 
     Sorting brings equal windows together, which takes time in proportion to the
-    text's length even where a few windows fill a long text.  Each sorted array is
-    a column of its own, since an expression inside a lambda is computed again for
-    every element.
+    text's length even where a few windows fill a long text.  First, one integer
+    holds the upper bits of a window's hash and its position, and plain integers
+    sort fast; only windows that agree in these bits are then compared in full.
+    Each sorted array is a column of its own, since an expression inside a lambda
+    is computed again for every element.
     """
-    placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    mask = (1 << POSITION_BITS) - 1
+
+    def upper_equal(x: Column, y: Column) -> Column:
+        return F.shiftrightunsigned(x.bitwiseXOR(y), POSITION_BITS) == 0
+
+    def position(x: Column) -> Column:
+        return x.bitwiseAND(F.lit(mask)).cast("int")
+
+    packed = F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("long"))))
+    near = F.filter("packed", lambda x, k: upper_equal(x, F.get("packed", k - 1)) | upper_equal(x, F.get("packed", k + 1)))
+    placed = F.sort_array(F.transform("near", lambda x: F.struct(F.get("windows", position(x)).alias("h"), position(x).alias("i"))))
     twice = F.filter("placed", lambda x, k: (x["h"] == F.get("placed", k - 1)["h"]) | (x["h"] == F.get("placed", k + 1)["h"]))
     lengths = F.transform("starts", lambda p, k: F.least(F.lit(3), F.coalesce(F.get("starts", k + 1) - p, F.lit(3))))
     return (
-        texts.withColumn("placed", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed))
+        texts.withColumn("packed", packed)
+        .withColumn("near", near)
+        .withColumn("placed", placed)
         .withColumn("starts", F.sort_array(F.transform(twice, lambda x: x["i"])))
         .withColumn("n_repeat_words", F.coalesce(F.aggregate(lengths, F.lit(0), lambda a, b: a + b), F.lit(0)))
     )
@@ -104,7 +120,7 @@ def _count_common(common: Column) -> Column:
 
     def count(word: Column) -> Column:
         without = F.replace("joined", F.concat(F.lit(" "), word, F.lit(" ")), F.lit(""))
-        return ((F.length("joined") - F.length(without)) / (F.length(word) + 2)).cast("double")
+        return ((F.octet_length("joined") - F.octet_length(without)) / (F.octet_length(word) + 2)).cast("double")
 
     return F.transform(common, count)
 
@@ -145,7 +161,9 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
         .withColumn("words", words_of(text))
         .withColumn("joined", F.concat(F.lit(" "), F.array_join("words", "  "), F.lit(" ")))
         .withColumn("windows", window_hashes(words))
-        .withColumn("known_classes", F.array(*known))
+        .withColumn("n_chars", F.length(text))
+        .withColumn("word_chars", F.length(F.array_join("words", "")))
+        .withColumn("known_classes", F.array(*known, (F.col("n_chars") - F.col("word_chars")).cast("double")))
         .withColumn("known_words", _count_common(F.coalesce("common", F.array().cast("array<string>"))))
     )
     measured = (
@@ -154,11 +172,11 @@ def judge(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
             "doc_id",
             "lang",
             F.size("words").cast("long").alias("n_words"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+            F.col("word_chars").cast("long").alias("word_chars"),
             F.col("known_classes")[len(CLASSES) - 1].cast("long").alias("n_symbols"),
             repeated_lines(text).cast("long").alias("n_dup_lines"),
             F.col("n_repeat_words").cast("long").alias("n_repeat_words"),
-            _with_rest("known_classes", F.length(text)).alias("classes"),
+            _with_rest("known_classes", F.col("n_chars")).alias("classes"),
             _with_rest("known_words", F.size("words")).alias("common"),
         )
         .checkpoint()
