@@ -65,6 +65,11 @@ def _rate(dual: Column, size: Column, cap: float) -> Column:
     return F.exp(F.least(dual * size, F.lit(math.log(cap))))
 
 
+def _exact_sum(x: Column) -> Column:
+    """A sum of decimals, which doesn't depend on the order of the rows, so that reruns agree."""
+    return F.sum(x.cast("decimal(38,6)")).cast("double")
+
+
 def balance(cells: DataFrame, targets: DataFrame, cap: float = 2.0, tolerance: float = 1e-6) -> DataFrame:
     """Duals by Newton's method on the logarithm of each source's expected words.
 
@@ -90,7 +95,7 @@ def balance(cells: DataFrame, targets: DataFrame, cap: float = 2.0, tolerance: f
         sums = (
             cells.join(duals, "source_no")
             .groupBy("source_no", "target", "dual", "low", "high")
-            .agg(F.sum(F.col("n") * F.col("size") * rate).alias("words"), F.sum(free).alias("slope"))
+            .agg(_exact_sum(F.col("n") * F.col("size") * rate).alias("words"), _exact_sum(free).alias("slope"))
             .withColumn("gap", F.log(F.col("words") / F.col("target")))
             .withColumn("low", F.when(F.col("gap") < 0, F.col("dual")).otherwise(F.col("low")))
             .withColumn("high", F.when(F.col("gap") > 0, F.col("dual")).otherwise(F.col("high")))

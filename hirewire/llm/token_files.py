@@ -56,7 +56,7 @@ def unpack(data: bytes, n: int, bits: int) -> np.ndarray:
     """The ``n`` ids that ``pack`` has packed."""
     raw = np.zeros((n, 4), np.uint8)
     if bits % 8 == 0:
-        raw[:, : bits // 8] = np.frombuffer(data, np.uint8, n * bits // 8).reshape(n, -1)
+        raw[:, : bits // 8] = np.frombuffer(data, np.uint8, n * bits // 8).reshape(n, bits // 8)
     else:
         each = np.unpackbits(np.frombuffer(data, np.uint8), count=n * bits, bitorder="little").reshape(n, bits)
         raw[:, : (bits + 7) // 8] = np.packbits(each, axis=1, bitorder="little")
