@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirewire.functions import rules
+from hirewire.operators.marts import posting_trends
 from hirewire.operators.postings import KEY
 
 # Legal-form suffixes dropped when reducing an employer name to its firm:
@@ -49,13 +50,14 @@ def firm_key(name: Column | str) -> Column:
 
     Folds case and white space (no-break spaces included), separates a legal
     form glued to the name (``AcmeA/S``), drops trailing legal forms and
-    punctuation, and collapses what is left to single spaces.
+    punctuation (a dangling ``&`` and final dots too), and collapses what is left to single spaces.
     """
     folded = rules.fold_name(name)
     suffixes = "|".join(s.replace(".", r"\.") for s in LEGAL_SUFFIXES)
     spaced = F.regexp_replace(folded, r"(?<=\p{L})(a/s|aps)$", " $1")
     no_punct = F.regexp_replace(spaced, r"[,()]", " ")
-    stripped = F.regexp_replace(no_punct, rf"(\s+({suffixes}))+\s*$", "")
+    stripped = F.regexp_replace(no_punct, rf"(\s+({suffixes})\.?)+\s*$", "")
+    stripped = F.regexp_replace(stripped, r"[\s&.]+$", "")
     key = F.btrim(F.regexp_replace(stripped, r"(?U)\s+", " "), F.lit(" "))
     return F.when(key != "", key)
 
@@ -144,6 +146,18 @@ def repost_clusters(deduped: DataFrame, gap_days: int = REPOST_GAP_DAYS) -> Data
     )
 
 
+def repost_aware_trends(silver: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Monthly trends in which the first published posting of each repost cluster stands for all of them.
+
+    ``clusters`` is the output of :func:`repost_clusters`.  Postings in no
+    cluster all count; cluster members missing from ``silver`` don't.
+    """
+    dated = silver.where(F.col("posted_date").isNotNull()).join(clusters.select(*KEY, "cluster_id"), KEY, "left")
+    job = Window.partitionBy("source_platform", F.coalesce("cluster_id", "external_job_id")).orderBy("posted_date", "external_job_id")
+    first = dated.withColumn("_rank", F.row_number().over(job)).where(F.col("_rank") == 1)
+    return posting_trends(first)
+
+
 def cross_source_coverage(main: DataFrame, cards: DataFrame) -> DataFrame:
     """How many postings of the search-card feed also appear in the main feed.
 

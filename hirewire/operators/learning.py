@@ -89,7 +89,7 @@ def fit_relevance_model(examples: DataFrame, features: int = 1 << 14) -> Pipelin
             _words("_title", "_words"),
             HashingTF(inputCol="_words", outputCol="_tf", numFeatures=features),
             VectorAssembler(inputCols=["_tf", "_rule_kept", *category_cols], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=15),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=200),
         ]
     )
     return pipeline.fit(examples)

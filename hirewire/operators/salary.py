@@ -33,8 +33,8 @@ PERIOD_PATTERNS = [
     ("year", r"(?i)(per year|a year|per annum|\bp\.a\.|/\s?y(ea)?r|annual|yearly|pr\.? år|om året|årsløn|årslön|per år|årlig)"),
 ]
 
-# Characters after (and before) the snippet searched for a period word.
-PERIOD_WINDOW = 40
+# Where a sentence ends: before a capital letter, so that "pr. md" stays whole, or at a line break.
+SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})|[\r\n]+"
 
 _AMOUNT = r"(\d[\d.,]*)\s?([Kk]?)"
 
@@ -62,16 +62,21 @@ def _number(text: Column) -> Column:
 
 
 def _amounts(snippet: Column) -> Column:
-    """Amounts of a snippet; a ``k`` multiplies only an ungrouped amount below
-    1000 (``50K``), since a ``k`` after ``57,000`` starts the next word."""
+    """Amounts of a snippet.
+
+    A ``k`` multiplies only an ungrouped amount below 1000 (``50K``), since a ``k``
+    after ``57,000`` starts the next word.  It also holds for a smaller amount
+    right before it that has none (``50-80K``).
+    """
     digits = F.regexp_extract_all(snippet, F.lit(_AMOUNT), 1)
     ks = F.regexp_extract_all(snippet, F.lit(_AMOUNT), 2)
 
-    def scale(d: Column, k: Column) -> Column:
-        n = _number(d)
-        return F.when((F.lower(k) == "k") & (n < 1000), n * 1000.0).otherwise(n)
+    def scale(d: Column, i: Column) -> Column:
+        n, upper = _number(d), _number(F.get(digits, i + 1))
+        shared = (F.lower(F.get(ks, i + 1)) == "k") & (upper < 1000) & (n < upper)
+        return F.when((n < 1000) & ((F.lower(F.get(ks, i)) == "k") | F.coalesce(shared, F.lit(False))), n * 1000.0).otherwise(n)
 
-    return F.zip_with(digits, ks, scale)
+    return F.transform(digits, scale)
 
 
 def _currency(snippet: Column) -> Column:
@@ -81,9 +86,10 @@ def _currency(snippet: Column) -> Column:
 
 
 def _period(description: Column, snippet: Column) -> Column:
+    """The pay period stated in the snippet's sentence, behind the snippet or else before it."""
     start = F.position(snippet, description)
-    after = F.substring(description, start + F.length(snippet), PERIOD_WINDOW)
-    before = F.substring(description, F.greatest(start - PERIOD_WINDOW, F.lit(1)), F.least(start - 1, F.lit(PERIOD_WINDOW)))
+    after = F.get(F.split(F.substring(description, start + F.length(snippet), F.length(description)), SENTENCE_END, 2), F.lit(0))
+    before = F.element_at(F.split(F.substring(description, F.lit(1), start - 1), SENTENCE_END, -1), -1)
     expr = None
     for period, pattern in PERIOD_PATTERNS:
         hit = after.rlike(pattern)

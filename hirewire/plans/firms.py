@@ -50,3 +50,8 @@ def salary_ranges_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Median pay per role category, currency and period."""
     silver = silver_postings(spark, root)
     return salary.ranges_by_category(salary.parse_salary_amounts(marts.postings_with_salary(silver)), silver)
+
+
+def repost_aware_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly posting counts per employer and role category that count each group of reposts once."""
+    return employers.repost_aware_trends(silver_postings(spark, root), repost_clusters(spark, root))

@@ -24,15 +24,14 @@ from hirewire.operators import postings
 from hirewire.plans import versions
 from hirewire.plans.incremental import MaintainedStore
 
-# Dictionaries up to this size are compiled into the stream's plan as literal
-# patterns (each compiled once per task); the dictionary does not grow with data.
-MAX_INLINE_TERMS = 2000
+# A resumed stream must also read files dated long before the newest one it has seen.
+NO_MAX_FILE_AGE = "36500d"
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table (a single file, a folder of files or a glob) as a file stream."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", NO_MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if any(ch in path for ch in "*?[{"):
@@ -155,10 +154,8 @@ def run_upload_window_counts(raw_stream: DataFrame, card_stream: DataFrame, work
 
 
 def inline_terms(terms: DataFrame) -> list[tuple[str, str]]:
-    """The dictionary as (term, pattern) pairs, after checking its size."""
-    n = terms.count()
-    if n > MAX_INLINE_TERMS:
-        raise ValueError(f"dictionary has {n} terms; at most {MAX_INLINE_TERMS} can be compiled into a stream")
+    """The dictionary as (term, pattern) pairs.  It is written by hand and doesn't grow with the data, so it is
+    compiled into the stream's plan as literal patterns, each compiled once per task."""
     return [(r["canonical_term"], r["match_pattern"]) for r in terms.select("canonical_term", "match_pattern").collect()]
 
 
