@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -127,6 +128,17 @@ def part_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
     )
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the deflated text: a document goes to every head it has, and prose shrinks to half or less."""
+
+    def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            data = [zlib.compress(text.encode("utf-8", "replace"), 1) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(data, pa.binary())], ["doc_id", "deflated"])
+
+    return docs.mapInArrow(deflate, "doc_id long, deflated binary")
+
+
 def tree_links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the similar documents of each ``head`` and ``block``.
 
@@ -135,11 +147,12 @@ def tree_links(members: DataFrame, docs: DataFrame, size: int, percent: int) ->
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", ignore_index=True)
-        group = connect_similar(list(shingle_sets(rows["text"].tolist(), size)), rows["label"].to_numpy(), percent)
+        texts = [zlib.decompress(data).decode() for data in rows["deflated"]]
+        group = connect_similar(list(shingle_sets(texts, size)), rows["label"].to_numpy(), percent)
         found = pd.DataFrame({"a": rows["doc_id"], "b": rows["doc_id"].to_numpy()[group]})
         return found[found["a"] != found["b"]]
 
-    return members.join(docs, "doc_id").groupBy("head", "block").applyInPandas(link, "a long, b long")
+    return members.join(compressed(docs), "doc_id").groupBy("head", "block").applyInPandas(link, "a long, b long")
 
 
 def near_duplicate_components(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
