@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirewire.operators import marts, postings
 from hirewire.operators.postings import CONFORMED_COLUMNS, KEY
+from hirewire.session import ensure_checkpoint_dir
 
 STATE_COLUMNS = [*CONFORMED_COLUMNS, "record_id"]
 
@@ -35,21 +36,18 @@ class Maintained:
     changed: DataFrame
 
 
-def _same_row(left: DataFrame, right: DataFrame) -> F.Column:
-    cond = None
-    for c in STATE_COLUMNS:
-        eq = left[c].eqNullSafe(right[c])
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def changed_winners(state: DataFrame, batch_conformed: DataFrame) -> DataFrame:
-    """New winning captures of keys whose winner the batch changes."""
+    """New winning captures of keys whose winner the batch changes.
+
+    A stored capture wins against an equal one of the batch, so what the batch
+    repeats changes nothing.
+    """
     batch_winners = postings.latest_captures(batch_conformed)
     touched = state.join(batch_winners.select(*KEY), KEY, "left_semi")
-    candidates = postings.latest_captures(touched.unionByName(batch_winners))
-    c, t = candidates.alias("c"), touched.alias("t")
-    return c.join(t, _same_row(c, t), "left_anti").select(*STATE_COLUMNS)
+    candidates = touched.withColumn("_stored", F.lit(True)).unionByName(batch_winners.withColumn("_stored", F.lit(False)))
+    newest = Window.partitionBy(*KEY).orderBy(*postings.capture_order(), F.col("_stored").desc())
+    winners = candidates.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+    return winners.where(~F.col("_stored")).select(*STATE_COLUMNS)
 
 
 def upsert(table: DataFrame, replaced_keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -64,8 +62,12 @@ def merge_batch(
     technologies: DataFrame | None = None,
     terms: DataFrame | None = None,
 ) -> Maintained:
-    """Merge one batch of conformed captures into the maintained tables."""
-    changed = changed_winners(state, batch_conformed)
+    """Merge one batch of conformed captures into the maintained tables.
+
+    The changed winners are checkpointed, as every table is written from them.
+    """
+    ensure_checkpoint_dir(state.sparkSession)
+    changed = changed_winners(state, batch_conformed).checkpoint()
     keys = changed.select(*KEY)
     kept = postings.keep_relevant(postings.enrich(changed.select(*CONFORMED_COLUMNS)))
     new_tech = None

@@ -97,12 +97,10 @@ def run_checks(datasets: dict[str, DataFrame], checks: list[Check] | None = None
         if c.kind != "unique":
             by_dataset.setdefault(c.dataset, []).append(c)
     for name, row_checks in by_dataset.items():
-        df = datasets[name]
-        agg = df.agg(*[_failing(c).alias(f"_c{order[id(c)]}") for c in row_checks])
-        for c in row_checks:
-            parts.append(
-                agg.select(*_row(c, F.col(f"_c{order[id(c)]}")), F.lit(order[id(c)]).alias("_order"))
-            )
+        # One row of counts turned into one row per check, so that the dataset is scanned once.
+        counts = datasets[name].agg(*[_failing(c).alias(f"_c{order[id(c)]}") for c in row_checks])
+        rows = [F.struct(*_row(c, F.col(f"_c{order[id(c)]}")), F.lit(order[id(c)]).alias("_order")) for c in row_checks]
+        parts.append(counts.select(F.inline(F.array(*rows))))
     for c in checks:
         if c.kind == "unique":
             dup = duplicated_values(datasets[c.dataset], list(c.key or (c.column,)))

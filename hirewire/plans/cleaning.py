@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hirewire.functions import rules
 from hirewire.operators import audits, postings
+from hirewire.session import new_work_dir
 from hirewire.sources.tables import CARD_POSTINGS, RAW_POSTINGS, read_table
 
 
@@ -37,14 +38,13 @@ def dedup_latest_postings(spark: SparkSession, root: str) -> DataFrame:
 def build_silver_postings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Cleaned posting table: newest capture per key, enriched, relevant roles only.
 
-    The table is published as the temporary view ``silver_postings``.  With a
-    ``target`` folder it is written there once and the view reads the written
-    table, so marts built from it do not repeat the dedup.
+    The table is written once, to the ``target`` folder or to a new work folder
+    without one, and published as the temporary view ``silver_postings``, so
+    marts built from it do not repeat the dedup.
     """
-    silver = silver_postings(spark, root)
-    if target is not None:
-        silver.write.mode("overwrite").parquet(target)
-        silver = spark.read.parquet(target)
+    target = target or new_work_dir(spark, "silver")
+    silver_postings(spark, root).write.mode("overwrite").parquet(target)
+    silver = spark.read.parquet(target)
     silver.createOrReplaceTempView("silver_postings")
     return silver
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hirewire.operators import marts
 from hirewire.plans.cleaning import silver_postings
 from hirewire.plans.refresh import publish_table
+from hirewire.session import new_work_dir
 from hirewire.sources.tables import TECH_TERMS, read_table
 
 
 def _published(df: DataFrame, target: str | None) -> DataFrame:
-    """``df`` itself, or, with a ``target`` folder, the table it replaced there in full."""
-    return df if target is None else publish_table(df, target)
+    """The table that ``df`` replaces in full in the ``target`` folder, or in a new work folder without one."""
+    return publish_table(df, target or new_work_dir(df.sparkSession, "marts"))
 
 
 def tech_terms(spark: SparkSession, root: str) -> DataFrame:

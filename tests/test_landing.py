@@ -76,6 +76,8 @@ def test_corrupt_file_is_quarantined_and_good_rows_land(spark, site):
     assert landing.read_raw(spark, wh, "as3").count() == 2
     bad = [tuple(r) for r in landing.read_quarantine(spark, wh).collect()]
     assert bad == [("scan_2026-03-13_c00.json", "as3")]
+    kept = spark.read.parquet(f"{wh}/quarantine/as3").select("raw_text").first()
+    assert kept.raw_text.startswith('[{"id": "9"')
 
 
 def test_schema_is_saved_and_widened_by_one_new_field(spark, site):

@@ -4,19 +4,29 @@ from __future__ import annotations
 
 import pytest
 
-from hirewire.plans import cleaning, marts, reports
+from hirewire.operators import marts, quality
+from hirewire.plans import cleaning, reports
+from hirewire.plans.marts import tech_terms
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def trends(spark, root):
+    return marts.posting_trends(cleaning.silver_postings(spark, root))
+
+
+def technologies(spark, root):
+    return marts.posting_technologies(cleaning.silver_postings(spark, root), tech_terms(spark, root))
+
+
 @pytest.mark.parametrize(
     "job",
     [
-        cleaning.build_silver_postings,
-        marts.build_posting_technologies,
-        marts.build_posting_trends,
+        cleaning.silver_postings,
+        technologies,
+        trends,
         reports.technology_pairs,
         reports.employer_month_growth,
         reports.rank_employers_in_month,
@@ -37,12 +47,12 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
 
 
 def test_key_filter_and_columns_reach_the_scan(spark, sf001):
-    text = plan(marts.build_posting_trends(spark, sf001))
+    text = plan(trends(spark, sf001))
     assert "IsNotNull(as3_job_id)" in text
 
 
 def test_dictionary_is_broadcast_and_postings_are_not_reshuffled(spark, sf001):
-    tech = plan(marts.build_posting_technologies(spark, sf001))
+    tech = plan(technologies(spark, sf001))
     assert "BroadcastNestedLoopJoin" in tech and "BroadcastExchange" in tech
     assert tech.count("Exchange hashpartitioning") == 1
 
@@ -66,3 +76,9 @@ def test_review_sample_limits_each_category_before_the_shuffle(spark, sf001):
 def test_tag_reports_build_the_cleaned_table_once(spark, sf001, job):
     text = plan(job(spark, sf001))
     assert text.count("raw_postings.parquet") == 1
+
+
+def test_row_checks_scan_their_table_once(spark, sf001):
+    checks = [quality.Check("raw", "not_null", c) for c in ("id", "title", "company")]
+    text = plan(quality.run_checks({"raw": cleaning.raw_postings(spark, sf001)}, checks))
+    assert text.count("raw_postings.parquet") == 1
