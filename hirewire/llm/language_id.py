@@ -160,13 +160,21 @@ def fit(counts: dict[str, pd.Series]) -> Models:
 def train(labelled: DataFrame, max_docs: int = 2000) -> Models:
     """Learn a model of every language in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    At most ``max_docs`` documents of each language are used, chosen by a hash of
-    ``doc_id``; a fifth of them sets the language's limit for rejection.
+    At most ``max_docs`` documents of each language are used, those with the
+    smallest hashes of ``doc_id``; a fifth of them sets the language's limit for
+    rejection.  Of rows that repeat a ``doc_id`` in a language, the first text counts.
+
+    Only hashes below a bound that about four times ``max_docs`` documents of
+    the language keep are ranked, so no task ranks a whole language.
     """
-    usable = labelled.filter("lang is not null and text is not null and doc_id is not null")
+    usable = labelled.filter("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n_docs"))
+    share = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    low = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").filter(share * F.col("n_docs") <= 4 * max_docs)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("rank", rank).filter(F.col("rank") <= max_docs)
-    sample = usable.select("doc_id", "text").join(chosen, "doc_id")
+    chosen = low.select("doc_id", "lang").distinct().withColumn("rank", rank).filter(F.col("rank") <= max_docs)
+    # At most max_docs ids of each language: small enough for every task, so that the corpus isn't shuffled.
+    sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang", "rank").agg(F.min("text").alias("text"))
     sample = sample.persist()
     grams = (
         sample.filter("rank % 5 <> 0 or rank < 5")

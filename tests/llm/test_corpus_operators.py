@@ -220,6 +220,13 @@ def test_language_held_out_accuracy(spark):
     assert language_id.accepted_documents(frame(spark, [None, prose(500, 30)]), models).count() == 1
 
 
+def test_language_sample_counts_repeated_rows_once(spark):
+    docs = frame(spark, [prose(i, 30) for i in range(40)], lang=["en"] * 40)
+    models, repeated = (language_id.train(d, max_docs=20) for d in (docs, docs.union(docs).union(docs.filter("doc_id = 3"))))
+    assert all((a == b).all() for a, b in zip(models.scores, repeated.scores, strict=True))
+    assert (models.limit == repeated.limit).all()
+
+
 def test_toxicity_held_out(spark):
     """Words and labels are made up for the test."""
     bad = [i % 4 == 0 for i in range(600)]
