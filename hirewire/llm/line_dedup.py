@@ -56,6 +56,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
         .groupBy("doc_id", "version")
         .agg(F.collect_set("pos").alias("dropped"))
     )
+    # array_except() hashes, so a text with very many dropped lines still takes time in proportion to its lines.
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return (
         texts.withColumn("version", F.xxhash64("text"))
         .join(dropped, ["doc_id", "version"], "left")
@@ -63,7 +65,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
         .select(
             "doc_id",
             F.when(F.col("dropped").isNull(), F.col("text"))
-            .otherwise(F.array_join(F.filter("lines", lambda _, i: ~F.array_contains("dropped", i)), "\n"))
+            .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
             .alias("text"),
             F.size("lines").cast("long").alias("n_lines"),
             F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
