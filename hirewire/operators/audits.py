@@ -74,8 +74,15 @@ def keyless_rows(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_records(raw: DataFrame) -> DataFrame:
-    """Groups of raw rows identical in every column (nulls equal), with their size."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of raw rows identical in every column (nulls equal), with their size.
+
+    Rows are compared by 128 bits of hashes, so the shuffle carries no
+    descriptions.  A hash skips nulls; the null flags beside the values keep
+    rows apart that hold the same texts in other columns.
+    """
+    flags = [F.col(c).isNull() for c in RAW_COLUMNS]
+    digests = [F.xxhash64(F.lit(seed), *RAW_COLUMNS, *flags).alias(f"_h{seed}") for seed in (1, 2)]
+    groups = raw.groupBy("source_file", "id", "as3_job_id", *digests).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("source_file", "id", "as3_job_id", "copies")
 
 
