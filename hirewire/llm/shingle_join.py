@@ -4,16 +4,20 @@
 2. Sets are dealt to cells.  The range of hashes is cut into more parts than two
    similar sets of a size range can have different members, so such sets agree
    in a whole part, and the hash of that part brings them together.
-3. The smallest document of all that agree in a part heads them.  The documents
-   of a head are joined by signature trees (:mod:`hirewire.llm.signature_tree`).
-4. Links make connected components.
+3. The smallest document of all that agree in a part heads them.  Pages of one
+   template agree in many parts without being similar.  So the documents of a
+   head that has many are dealt anew, by the rarest members of their sets, of
+   which two similar sets share one and pages of a template none.
+4. The documents of a head are joined by signature trees
+   (:mod:`hirewire.llm.signature_tree`), in blocks and then pairs of blocks.
+5. Links make connected components.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -24,10 +28,13 @@ from pyspark.sql import functions as F
 from hirewire.llm.batches import small
 from hirewire.llm.components import connected_components
 from hirewire.llm.hashing import chunks, mix, shingles, word_hashes
-from hirewire.llm.signature_tree import connect_similar
+from hirewire.llm.signature_tree import connect_similar, required_overlap
 from hirewire.session import ensure_checkpoint_dir
 
 BLOCK_DOCS = 1000
+PIVOTS = 16
+SLOTS = 1 << 20
+BOTH = np.uint64(3)
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -51,11 +58,11 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, n_shingles long, f1 long, f2 long")
 
 
-def size_ranges() -> Iterator[tuple[int, int]]:
-    """Smallest and largest size of consecutive ranges of set sizes."""
+def size_ranges(percent: int = 130) -> Iterator[tuple[int, int]]:
+    """Smallest and largest size of consecutive ranges of set sizes; the largest is at most ``percent`` % of the smallest."""
     low = 1
     while True:
-        high = low * 13 // 10
+        high = low * percent // 100
         yield low, high
         low = high + 1
 
@@ -95,13 +102,75 @@ def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
         hashes = np.diff(sums[edges]) + salts
         filled = edges[1:] > edges[:-1]
         found.append(hashes if len(filled) - np.count_nonzero(filled) > spare else hashes[filled])
-    return mix(np.concatenate(found), 4) if found else np.empty(0, np.uint64)
+    return mix(np.concatenate(found), 4) | BOTH if found else np.empty(0, np.uint64)
 
 
-def part_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``head`` and ``doc_id`` of documents whose sets agree in a part; the head is the smallest ``doc_id`` that does.
+@lru_cache(4096)
+def prefixes_of(n: int, percent: int) -> list[tuple[int, int, int]]:
+    """How many of its rarest members a set of ``n`` compares with those of similar sets: for each range of their
+    sizes a salt, the set's side (1 smaller, 2 larger, 3 both of one range) and the number.
+
+    Of two sets with ``k`` common members, the ``n - k + 1`` first of each, in any
+    order that both follow, have one in common.
+    """
+    own, found = next(low for low, high in size_ranges(105) if n <= high), []
+    for low, high in size_ranges(105):
+        if percent * low > 100 * n:
+            return found
+        if 100 * high >= percent * n:
+            least = max(low, -(-percent * n // 100))
+            found.append((min(low, own) * 1_000_003 + max(low, own), 3 if low == own else 1 if own < low else 2, n - required_overlap(n, least, percent) + 1))
+
+
+def prefix_hashes(members: np.ndarray, percent: int, frequency: np.ndarray) -> np.ndarray:
+    """Hashes of a set's rarest members, for every range of :func:`prefixes_of`."""
+    if not len(members):
+        return members
+    rarest = members[np.lexsort((members, frequency[(members % np.uint64(SLOTS)).astype(np.int64)]))]
+    found = [mix(rarest[:k] ^ mix(np.array([salt], np.uint64), 5), 6) & ~BOTH | np.uint64(side) for salt, side, k in prefixes_of(len(members), percent)]
+    return np.concatenate(found)
+
+
+def slot_frequencies(docs: DataFrame, size: int) -> np.ndarray:
+    """In how many of the documents the shingles of each of ``SLOTS`` hash slots occur; any two shingles of one slot count together."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in small(batches):
+            members = np.concatenate(list(shingle_sets(batch["text"].to_pylist(), size)))
+            total += np.bincount((members % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        filled = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(total[filled])], ["slot", "n"])
+
+    found = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[found["slot"]] = found["n"]
+    return frequency
 
-    Of equal sets in one task only the first takes part, so copies don't pile up in a part.
+
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and some others whose hashes fall into the same slots.
+
+    The slots are few enough for every task, so the texts aren't shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    wanted = np.zeros(SLOTS, bool)
+    wanted[ids.select(slot).distinct().toPandas()["slot"]] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(known[batch["slot"].to_numpy()])).select(["doc_id", "text"])
+
+    return docs.select("doc_id", "text", slot).mapInArrow(choose, "doc_id long, text string")
+
+
+def heads_by(docs: DataFrame, size: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``head`` and ``doc_id`` of documents whose sets share a key; the head is the smallest ``doc_id`` that does.
+
+    The two lowest bits of a key say on which sides of it a set stands; documents all on one side don't meet.
+    Of equal sets in one task only the first takes part, so copies don't pile up under a key.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,22 +181,38 @@ def part_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 mark = (len(members), int(mix(members, 1).sum(dtype=np.uint64)), int(mix(members, 2).sum(dtype=np.uint64)))
                 if mark not in seen:
                     seen.add(mark)
-                    keys.append(part_hashes(members, percent))
+                    keys.append(keys_of(members))
                     ids.append(np.full(len(keys[-1]), doc_id))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["part", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
 
-    parts = docs.mapInArrow(emit, "part long, doc_id long")
-    same = Window.partitionBy("part")
+    keys = docs.mapInArrow(emit, "key long, doc_id long")
+    same = Window.partitionBy(F.shiftright("key", 2))
     return (
-        parts.withColumn("head", F.min("doc_id").over(same))
+        keys.withColumn("head", F.min("doc_id").over(same))
         .withColumn("last", F.max("doc_id").over(same))
-        .filter("head < last")
+        .withColumn("sides", F.bit_or(F.col("key").bitwiseAND(3)).over(same))
+        .filter("head < last and sides = 3")
         .select("head", "doc_id")
         .distinct()
     )
 
 
+def candidate_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``head`` and ``doc_id``, so that any two similar documents, or equals of them, share a head.
+
+    Heads of more than ``BLOCK_DOCS`` documents are replaced by those of rare shingles.
+    """
+    members = heads_by(docs, size, partial(part_hashes, percent=percent)).checkpoint()
+    large = members.groupBy("head").count().filter(F.col("count") > BLOCK_DOCS).select("head").checkpoint()
+    if not large.limit(1).count():
+        return members
+    crowd = rows_of(docs, members.join(large, "head", "left_semi"))
+    shared = docs.sparkSession.sparkContext.broadcast(slot_frequencies(crowd, size))
+    closer = heads_by(crowd, size, lambda members: prefix_hashes(members, percent, shared.value))
+    return members.join(large, "head", "left_anti").unionByName(closer).distinct().checkpoint()
+
+
 def compressed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the deflated text: a document goes to every head it has, and prose shrinks to half or less."""
 
@@ -167,9 +252,10 @@ def near_duplicate_components(docs: DataFrame, size: int = 4, percent: int = 85)
     * Rows that repeat a ``doc_id`` are one document with several texts: it has the links of them all.
     * A row without ``doc_id`` has no links and no component.
 
-    A head with many documents is split into blocks that share the head itself.
-    What the blocks leave unconnected with it is compared with every block, so no
-    link is lost and no task holds more than a block and those few.
+    A head with many documents is split into blocks that share the head itself and
+    a few others.  What the blocks leave apart from the largest component is then
+    compared with every block, a block at a time, so no link is lost and no task
+    holds more than two blocks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -178,24 +264,30 @@ def near_duplicate_components(docs: DataFrame, size: int = 4, percent: int = 85)
     full = sets.filter("n_shingles > 0 and doc_id is not null")
     equal = full.join(full.groupBy("n_shingles", "f1", "f2").agg(F.min("doc_id").alias("b")), ["n_shingles", "f1", "f2"]).select(F.col("doc_id").alias("a"), "b")
 
-    members = part_heads(known, size, percent).checkpoint()
-    blocks = members.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("n_blocks"))
-    members = members.join(blocks, "head").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    everywhere = F.when(F.col("doc_id") == F.col("head"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
-    dealt = members.withColumn("block", F.explode(everywhere)).withColumn("label", F.col("doc_id"))
-    links = equal.unionByName(tree_links(dealt.drop("n_blocks"), known, size, percent)).filter("a <> b").checkpoint()
+    members = candidate_groups(known, size, percent)
+    counts = members.groupBy("head").agg(F.count("*").alias("n_docs"))
+    members = members.join(counts, "head").withColumn("n_blocks", F.ceil(F.col("n_docs") / BLOCK_DOCS))
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    pivot = (F.col("doc_id") == F.col("head")) | (F.pmod(F.xxhash64("doc_id", F.lit(1)), "n_docs") < PIVOTS)
+    everywhere = F.when(pivot, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
+    dealt = members.select("head", "doc_id", F.explode(everywhere).alias("block"), F.col("doc_id").alias("label"))
+    links = equal.unionByName(tree_links(dealt, known, size, percent)).filter("a <> b").checkpoint()
     components = connected_components(links)
 
     split = members.filter("n_blocks > 1")
     if split.limit(1).count():
         labels = components.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "label")
         labelled = split.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-        heads = labelled.filter("doc_id = head").select("head", F.col("label").alias("main"))
-        labelled = labelled.join(heads, "head").checkpoint()
+        largest = labelled.groupBy("head", "label").count().groupBy("head").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
+        labelled = labelled.join(largest, "head").checkpoint()
         apart = labelled.filter("label <> main")
-        visits = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        columns = ["head", "block", "doc_id", "label"]
-        again = labelled.join(apart.select("head").distinct(), "head", "left_semi").select(columns).unionByName(visits.select(columns)).distinct()
+        shares = apart.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("n_shares"))
+        # Each share of those apart meets each block in a task of its own.
+        share, block = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        visited = labelled.join(shares, "head").withColumn("share", share)
+        visits = apart.join(shares, "head").withColumn("share", F.pmod(F.xxhash64("doc_id", F.lit(2)), "n_shares")).withColumn("block", block)
+        columns = ["head", (F.col("share") * F.col("n_blocks") + F.col("block")).alias("block"), "doc_id", "label"]
+        again = visited.select(columns).unionByName(visits.select(columns)).distinct()
         components = connected_components(links.unionByName(tree_links(again, known, size, percent)))
 
     return sets.join(components, sets["doc_id"] == components["node"], "left").select(

@@ -169,6 +169,18 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert [rows[i].component_id for i in range(len(texts))] == brute_groups(sets, 85)
 
 
+def test_pages_of_one_template_are_not_candidates(spark):
+    """Pages that share most of their words but aren't similar meet in no large group; copies among them are still found."""
+    template = prose(7, 163)
+    pages = [f"{template} {prose(100 + i, 40)}" for i in range(1500)]
+    pages += [pages[i] + " end" for i in range(0, 1500, 100)]
+    docs = frame(spark, pages)
+    groups = shingle_join.candidate_groups(docs.select("doc_id", "text"), 4, 80).groupBy("head").count()
+    assert groups.agg(F.max("count")).first()[0] < 100
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicate_components(docs, 4, 80).collect()}
+    assert found == {i: i if i < 1500 else (i - 1500) * 100 for i in range(len(pages))}
+
+
 def test_quality_measures_and_verdict(spark):
     texts = [prose(i, 120) for i in range(60)] + ["#% $$ &&& " * 90 + prose(99, 130).upper(), "same line here\n" * 40, *ODD]
     limits = quality_rules.Limits(min_reference_docs=5)
