@@ -9,12 +9,14 @@ to know about the entity::
     log(P(c | t) / P(c)) / log(1 / P(c))
 
 It is 1 if the term never occurs without the entity, and 0 if the term tells
-nothing.  Terms of high disclosure are removed where they stand in an entity's
-line, terms of medium disclosure are generalised.
+nothing.  Terms of high disclosure are removed wherever they stand, since they
+give the entity away without it, and terms of medium disclosure are generalised.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,17 @@ TERM = r"\p{L}{2,}+"
 SPAN = "struct<start: int, kind: int, end: int>"
 
 
-def occurrences(text: Column, pattern: str) -> Column:
-    """All matches, left to right, as structs of ``start``, ``end`` (code points, end exclusive) and ``value``."""
+def occurrences(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All matches, or those whose value is ``wanted``, left to right, as structs of ``start``, ``end`` (code points,
+    end exclusive) and ``value``."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         found = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+        longer = F.concat(state["found"], F.array(found))
+        return F.struct(end.alias("at"), (F.when(wanted(pair["value"]), longer).otherwise(state["found"]) if wanted else longer).alias("found"))
 
     none = F.array().cast("array<struct<start: int, end: int, value: string>>")
     pairs = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("value")), lambda p: p["value"].isNotNull())
@@ -91,7 +95,7 @@ def _surroundings(text: Column, found: Column) -> Column:
     return F.transform(found, of)
 
 
-def find_private_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: float = 0.9, min_lines: int = 3) -> DataFrame:
+def find_private_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: float = 0.9) -> DataFrame:
     """Spans of each document that hold or disclose personal data.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns one row for each input row:
@@ -99,8 +103,9 @@ def find_private_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: fl
     (disclosing terms), both arrays of ``start``, ``kind`` and ``end``.  The kind of
     a term is 4 to be generalised and 5 to be removed.
 
-    A term counts as evidence once it shares ``min_lines`` different lines with an
-    entity, so that copies of one line disclose nothing more than the line.
+    ``P(c | t)`` is smoothed towards ``P(c)`` with the weight of one line, against the
+    number of different lines that term and entity share.  So terms beside rare
+    entities count too, and copies of one line disclose nothing more than the line.
 
     * A null text is empty and has no spans.
     * Rows that repeat a ``doc_id`` are searched each by itself; rows without one have entities but no terms.
@@ -112,11 +117,7 @@ def find_private_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: fl
         .select("doc_id", F.xxhash64("text").alias("version"), "found", F.when(F.size("found") > 0, _surroundings(F.col("text"), F.col("found"))).alias("near"))
         .checkpoint()
     )
-    near = (
-        found.select("doc_id", "version", F.explode("near").alias("near"))
-        .select("doc_id", "version", "near.entity", "near.line", F.explode("near.terms").alias("t"))
-        .select("doc_id", "version", "entity", "line", "t.*")
-    )
+    near = found.select(F.explode("near").alias("near")).select("near.entity", "near.line", F.explode("near.terms.term").alias("term"))
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
     counts = words.groupBy("term").agg(F.count("*").alias("n"))
     pairs = (
@@ -124,27 +125,39 @@ def find_private_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: fl
         .agg(F.count("*").alias("n"))
         .groupBy("term", "entity")
         .agg(F.sum("n").alias("together"), F.count("*").alias("lines"))
-        .filter(F.col("lines") >= min_lines)
     )
     known = found.select(F.explode("near.entity").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     total = found.count()
     likely = F.least(F.col("n_entity") / F.lit(total + 1), F.lit(0.5))
-    disclosure = F.log(F.least(F.col("together") / F.col("n"), F.lit(1.0)) / likely) / -F.log(likely)
+    share = (F.col("lines") * F.least(F.col("together") / F.col("n"), F.lit(1.0)) + likely) / (F.col("lines") + 1)
     telling = (
         pairs.join(known, "entity")
         .join(counts, "term")
-        .withColumn("disclosure", disclosure)
+        .groupBy("term")
+        .agg(F.max(F.log(share / likely) / -F.log(likely)).alias("disclosure"))
         .filter(F.col("disclosure") >= generalise_at)
-        .select("term", "entity", F.when(F.col("disclosure") >= remove_at, 5).otherwise(4).alias("kind"))
+        .select("term", F.when(F.col("disclosure") >= remove_at, 5).otherwise(4).alias("kind"))
     )
-    terms = (
-        near.join(telling, ["term", "entity"])
+    versions = texts.filter("doc_id is not null").withColumn("version", F.xxhash64("text"))
+    told = (
+        versions.select("doc_id", "version", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+        .join(telling, "term")
         .groupBy("doc_id", "version")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end"))).alias("terms"))
+        .agg(F.collect_set(F.when(F.col("kind") == 4, F.col("term"))).alias("medium"), F.collect_set(F.when(F.col("kind") == 5, F.col("term"))).alias("high"))
+    )
+
+    def is_telling(value: Column) -> Column:
+        return F.array_contains("high", F.lower(value)) | F.array_contains("medium", F.lower(value))
+
+    hits = F.transform(
+        occurrences(F.col("text"), TERM, is_telling),
+        lambda t: F.struct(t["start"], F.when(F.array_contains("high", F.lower(t["value"])), 5).otherwise(4).alias("kind"), t["end"]),
     )
+    terms = versions.join(told, ["doc_id", "version"]).select("doc_id", "version", hits.alias("terms")).dropDuplicates(["doc_id", "version"])
     base = F.transform("found", lambda x: F.struct(x["start"], x["kind"], x["end"]))
+    outside = F.filter("terms", lambda t: ~F.exists("base", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
     return found.select("doc_id", "version", base.alias("base")).join(terms, ["doc_id", "version"], "left").select(
-        "doc_id", "version", "base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms")
+        "doc_id", "version", "base", F.coalesce(outside, F.array().cast(f"array<{SPAN}>")).alias("terms")
     )
 
 

@@ -220,6 +220,14 @@ def test_private_data(spark):
     assert all(clean[i] == texts[i] for i in range(3 + len(ODD) + 3, len(texts)))
 
 
+def test_disclosing_terms_are_marked_wherever_they_stand(spark):
+    """Names and addresses are made up for the test."""
+    texts = ["Quibbert: q@x.org and more", "we met Quibbert there", *["we met and more there"] * 200]
+    rows = {r.doc_id: r for r in private_data.find_private_data(frame(spark, texts)).collect()}
+    marked = [[texts[i][s.start : s.end] for s in rows[i].terms] for i in range(3)]
+    assert marked == [["Quibbert"], ["Quibbert"], []]
+
+
 def test_language_held_out_accuracy(spark):
     alphabets = {"en": "etaoinshrd", "xx": "ñáéoinlsqu", "yy": "кириланост"}
     names = [list(alphabets)[i % 3] for i in range(240)]
