@@ -189,13 +189,47 @@ def train(labelled: DataFrame, max_docs: int = 2000) -> Models:
         sample.unpersist()
         raise ValueError("there is no labelled text to learn from")
     models = fit({lang: rows.set_index("gram")["n"] for lang, rows in grams.groupby("lang")})
-    tried = score(sample.filter("rank % 5 = 0 or rank < 5"), models, extra="lang").filter("lang = lang_pred and n_letters >= 20")
-    most = {r.lang: r.most for r in tried.groupBy("lang").agg(F.max("nats").alias("most")).collect()}
-    models.limit = np.array([(most[x] - models.unseen) / 2 if x in most else np.inf for x in models.languages])
+    tried = held_out_nats(sample.filter("rank % 5 = 0 or rank < 5"), models)
+    models.limit = limits(tried, models.languages)
     sample.unpersist()
     return models
 
 
+def held_out_nats(docs: DataFrame, models: Models) -> pd.DataFrame:
+    """For each language ``lang`` and model ``model``, the ``low``, ``middle`` and ``high`` nats a character of the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            nats, n = shared.value.cross_entropies(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(n), pa.array(list(nats))], ["lang", "n", "nats"])
+
+    each = docs.select("lang", "text").mapInArrow(measure, "lang string, n long, nats array<double>").filter(F.col("n") >= EVIDENCE)
+    levels = F.percentile("nats", F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95)))
+    found = each.select("lang", F.posexplode("nats").alias("model", "nats")).groupBy("lang", "model").agg(levels.alias("levels"))
+    return found.select("lang", "model", *(F.col("levels")[i].alias(x) for i, x in enumerate(("low", "middle", "high")))).toPandas()
+
+
+def limits(tried: pd.DataFrame, languages: list[str]) -> np.ndarray:
+    """For each language the most nats a character of an accepted text.
+
+    That is what all but a twentieth of its held-out texts need, and a margin: as
+    much again as these lie above the middle one, or a tenth, but at most half the
+    way to the texts of the nearest other language.  A few wrong labels don't move
+    it, nor do the letters of other languages.  A language without held-out texts
+    has the widest limit of the others.
+    """
+    found = np.full(len(languages), np.nan)
+    for i, language in enumerate(languages):
+        under = tried[tried["model"] == i]
+        own, others = under[under["lang"] == language], under[under["lang"] != language]
+        if len(own):
+            high = own["high"].iloc[0]
+            margin = max(high - own["middle"].iloc[0], high / 10)
+            found[i] = high + min([margin, *(x for x in (others["low"] - high) / 2 if x > 0)])
+    return np.where(np.isnan(found), np.nanmax(found) if not np.isnan(found).all() else np.inf, found)
+
+
 def score(docs: DataFrame, models: Models, extra: str | None = None) -> DataFrame:
     """Language of each document.
 
@@ -205,8 +239,7 @@ def score(docs: DataFrame, models: Models, extra: str | None = None) -> DataFram
 
     * A null text or one without letters gets ``und``, the score 0, and isn't accepted.
     * ``score`` is the language's share of the evidence of ``EVIDENCE`` characters, or of all if there are fewer.
-    * A text is rejected if the nats a character that it needs are nearer to those of evenly random letters than to
-      the most that any of the language's own texts needed.
+    * A text is rejected if it needs more nats a character than the language's own texts do; see :func:`limits`.
     * Equally likely languages: the first by name.
     """
     names = np.array(models.languages, object)

@@ -240,6 +240,17 @@ def test_language_held_out_accuracy(spark):
     assert language_id.accepted_documents(frame(spark, [None, prose(500, 30)]), models).count() == 1
 
 
+def test_language_limit_is_independent_of_other_alphabets(spark):
+    r = random.Random(5)
+    texts = [prose(i, 60, "eeeettaaoinshr") for i in range(60)]
+    wide = ["".join(r.choices([chr(0x4E00 + k) for k in range(5000)], k=200)) for _ in range(60)]
+    docs = frame(spark, [*texts, *wide], lang=["en"] * 60 + ["zh"] * 60)
+    alone, both = language_id.train(docs.filter("lang = 'en'")), language_id.train(docs)
+    assert abs(alone.limit[0] - both.limit[0]) < 0.2
+    unlike = frame(spark, [prose(900, 60, "etaoinshrqzxjkvwbpdlcumfyg")])
+    assert language_id.accepted_documents(unlike, both).count() == 0
+
+
 def test_language_sample_counts_repeated_rows_once(spark):
     docs = frame(spark, [prose(i, 30) for i in range(40)], lang=["en"] * 40)
     models, repeated = (language_id.train(d, max_docs=20) for d in (docs, docs.union(docs).union(docs.filter("doc_id = 3"))))
