@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hirewire.llm import decontaminate, language_id, mixing, shingle_join, token_files
 from hirewire.llm.queries import tokenizer_path
-from hirewire.session import new_work_dir
+from hirewire.session import ensure_checkpoint_dir, new_work_dir
 from hirewire.sources.tables import read_table
 
 
@@ -45,10 +45,17 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
-    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"), F.struct("*").alias("document"))
-    mixed = mixing.mix_sources(sized).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return mixed.select("document.*")
+    """Repeat or leave out documents so that each source has its share of the words.
+
+    ``docs`` is read from files: a row's file and its place there lead from its copies back to the text.
+    """
+    ensure_checkpoint_dir(spark)
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index")
+    row_no = F.when(F.col("doc_id").isNull(), F.col("_metadata.row_index")).alias("row_no")
+    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"), row_no, *place).checkpoint()
+    copies = mixing.mix_sources(sized).filter("copies > 0").select("file", "row_index", "copies")
+    mixed = docs.select(F.struct(*docs.columns).alias("document"), *place).join(copies, ["file", "row_index"])
+    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -124,8 +124,9 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
     Rates become whole copies from the largest document to the smallest, each
     taking over the words that rounding has left so far, so a source's words end
     close to its target.  This runs in groups of about ``GROUP_ROWS`` documents of
-    one source, chosen by a hash of ``doc_id``: a large source has many groups,
-    spread over many tasks.
+    one source, chosen by a hash of ``doc_id``, ``size`` and ``row_no``, if there is
+    one: a large source has many groups, spread over many tasks.  A group is one
+    row, so carry no texts along.  ``row_no`` tells rows without ``doc_id`` apart.
 
     * A null source is a source of its own.
     * Documents without words are taken once and add nothing.
@@ -139,11 +140,12 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
         sized.groupBy("source", "size").agg(F.count("*").alias("n")).join(numbers, F.col("source").eqNullSafe(F.col("name"))).select("source_no", "size", "n")
     ).checkpoint()
     rates = targets.withColumnRenamed("source", "name").drop("smallest").join(balance(cells, targets, cap), "source_no", "left")
+    dealt_by = [c for c in ("doc_id", "size", "row_no") if c in sized.columns]
     full = F.when(F.col("size") > 0, F.lit(float(cap))).otherwise(F.lit(1.0))
     rated = (
         sized.join(rates, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("rate", F.coalesce(_rate(F.col("dual"), F.col("size"), cap), full))
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_docs") / GROUP_ROWS)))
+        .withColumn("part", F.pmod(F.xxhash64(*dealt_by), F.ceil(F.col("n_docs") / GROUP_ROWS)))
     )
     groups = (
         rated.withColumn("row", F.struct((-F.col("size")).alias("order"), F.xxhash64("doc_id"), "rate", *sized.columns))

@@ -54,7 +54,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources at target weights takes from each document."""
     ensure_checkpoint_dir(spark)
     docs = read_table(spark, root, "documents")
-    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")).checkpoint()
+    row_no = F.when(F.col("doc_id").isNull(), F.col("_metadata.row_index")).alias("row_no")
+    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"), row_no).checkpoint()
     mixed = mixing.mix_sources(sized)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "rate")
 

@@ -116,6 +116,17 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix_sources(sized.limit(0)).count() == 0
 
 
+def test_mix_deals_rows_without_id_to_many_groups(spark, monkeypatch, tmp_path):
+    import corpus_pipeline
+
+    monkeypatch.setattr(mixing, "GROUP_ROWS", 10)
+    spark.createDataFrame([(None, "a b c", "s")] * 400, "doc_id long, text string, source string").write.parquet(str(tmp_path / "docs"))
+    groups, whole = [], mixing._whole_copies
+    monkeypatch.setattr(mixing, "_whole_copies", lambda rows, cap: whole(groups.append(rows) or F.when(F.size(rows) < 40, rows), cap))
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    assert groups and abs(mixed.count() - 600) <= 40 and {r.text for r in mixed.collect()} == {"a b c"}
+
+
 def similar(a, b, percent):
     return 100 * len(a & b) >= percent * len(a | b) and bool(a and b)
 
