@@ -85,7 +85,7 @@ class Models:
     def log_probabilities(self, characters: np.ndarray) -> np.ndarray:
         """Log-probability of each character after those before it, one column a language."""
         hashes = [gram_hashes(characters, n + 1) for n in range(ORDER)]
-        return self._order(ORDER, np.arange(len(characters)), hashes)
+        return self._order(len(self.grams), np.arange(len(characters)), hashes)
 
     def _order(self, n: int, at: np.ndarray, hashes: list[np.ndarray]) -> np.ndarray:
         if n == 0:
@@ -164,6 +164,8 @@ def train(labelled: DataFrame, max_docs: int = 2000) -> Models:
     smallest hashes of ``doc_id``; a fifth of them sets the language's limit for
     rejection.  Of rows that repeat a ``doc_id`` in a language, the first text counts.
 
+    Without any labelled text, the only language is ``und``, which accepts every text with letters.
+
     Only hashes below a bound that about four times ``max_docs`` documents of
     the language keep are ranked, so no task ranks a whole language.
     """
@@ -187,7 +189,7 @@ def train(labelled: DataFrame, max_docs: int = 2000) -> Models:
     )
     if grams.empty:
         sample.unpersist()
-        raise ValueError("there is no labelled text to learn from")
+        return Models([UNKNOWN], [], [], [], 0.0, np.array([np.inf]))
     models = fit({lang: rows.set_index("gram")["n"] for lang, rows in grams.groupby("lang")})
     tried = held_out_nats(sample.filter("rank % 5 = 0 or rank < 5"), models)
     models.limit = limits(tried, models.languages)
@@ -252,7 +254,7 @@ def score(docs: DataFrame, models: Models, extra: str | None = None) -> DataFram
             best = nats.argmin(axis=1)
             least = nats[np.arange(len(n)), best]
             share = 1 / np.exp((least[:, None] - nats) * np.minimum(n, EVIDENCE)[:, None]).sum(axis=1)
-            found = [np.where(n > 0, names[best], UNKNOWN), np.where(n > 0, share, 0.0), least, n, shared.value.accept(nats, n)]
+            found = [np.where(n > 0, names[best], UNKNOWN), np.where((n > 0) & (names[best] != UNKNOWN), share, 0.0), least, n, shared.value.accept(nats, n)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), *map(pa.array, found)], [*columns, *SCORED])
 
     kinds = "doc_id long, " + (f"{extra} string, " if extra else "") + "lang_pred string, score double, nats double, n_letters long, accepted boolean"

@@ -5,7 +5,8 @@ file holds, one after the other:
 
 * the packed ids, in blocks of ``BLOCK`` ids (the last may be shorter), each starting at a whole byte;
 * the index: ``doc_id`` of each document (int64), the number of ids before each document and at the end
-  (uint64, one more than there are documents), and the byte offset of each block and of their end (uint64);
+  (uint64, one more than there are documents), the byte offset of each block and of their end (uint64), and a bit
+  for each document, least significant first, that is set if it has no ``doc_id``;
 * the trailer: number of documents and of blocks (uint64 each), bits for each id (uint32) and ``MAGIC`` (uint32).
 
 All numbers are little-endian.  The trailer leads to the index and the index to
@@ -33,7 +34,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from hirewire.llm.batches import small
 
-MAGIC = 0x53544942
+MAGIC = 0x53544943
 BLOCK = 1 << 16
 TRAILER = struct.Struct("<QQII")
 CACHE_WORDS = 700_000
@@ -137,7 +138,7 @@ class ShardWriter:
         self.out, self.bits, self.rest, self.at = out, bits, np.empty(0, "<u4"), 0
         self.docs, self.starts, self.blocks = [], [0], [0]
 
-    def add(self, doc_ids: list[int], ids: list[np.ndarray]) -> None:
+    def add(self, doc_ids: list[int | None], ids: list[np.ndarray]) -> None:
         self.docs += doc_ids
         for x in ids:
             self.starts.append(self.starts[-1] + len(x))
@@ -155,7 +156,8 @@ class ShardWriter:
     def close(self) -> None:
         if len(self.rest):
             self._block(self.rest)
-        self.out.write(np.array(self.docs, "<i8").tobytes() + np.array(self.starts + self.blocks, "<u8").tobytes())
+        self.out.write(np.array([x or 0 for x in self.docs], "<i8").tobytes() + np.array(self.starts + self.blocks, "<u8").tobytes())
+        self.out.write(np.packbits([x is None for x in self.docs], bitorder="little").tobytes())
         self.out.write(TRAILER.pack(len(self.docs), len(self.blocks) - 1, self.bits, MAGIC))
         self.out.close()
 
@@ -169,11 +171,13 @@ class ShardReader:
         n_docs, n_blocks, self.bits, magic = TRAILER.unpack(source.read_at(TRAILER.size, size - TRAILER.size))
         if magic != MAGIC:
             raise ValueError("not a token shard file")
-        length = 8 * (n_docs + n_docs + 1 + n_blocks + 1)
+        length = 8 * (n_docs + n_docs + 1 + n_blocks + 1) + (n_docs + 7) // 8
         index = source.read_at(length, size - TRAILER.size - length)
         self.doc_ids = np.frombuffer(index, "<i8", n_docs)
         self.starts = np.frombuffer(index, "<u8", n_docs + 1, 8 * n_docs).astype(np.int64)
         self.blocks = np.frombuffer(index, "<u8", n_blocks + 1, 8 * (2 * n_docs + 1)).astype(np.int64)
+        flags = np.frombuffer(index, np.uint8, offset=8 * (2 * n_docs + n_blocks + 2))
+        self.nameless = np.unpackbits(flags, count=n_docs, bitorder="little").astype(bool)
         self.held, self.ids = -1, np.empty(0, "<u4")
 
     def block(self, k: int) -> np.ndarray:
@@ -205,7 +209,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     * A null or empty text gives the end id alone.
     * Rows that repeat a ``doc_id`` are written one after the other, ordered by text.
-    * A row without ``doc_id`` has no place in the order and raises ``ValueError``.
+    * Rows without ``doc_id`` come last, ordered by text.
     * An empty table gives an empty list.
 
     A task that is run again writes a new file, and the list names the file of
@@ -219,8 +223,6 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         shard = TaskContext.get().partitionId()
         path = f"{files[1]}/ids/{shard:07d}-{uuid.uuid4().hex}.bits"
         for batch in small(batches):
-            if batch["doc_id"].null_count:
-                raise ValueError("a document without doc_id can't be written")
             if writer is None:
                 files[0].create_dir(f"{files[1]}/ids", recursive=True)
                 writer = ShardWriter(files[0].open_output_stream(path), bits)
@@ -229,7 +231,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n_docs": len(writer.docs), "n_ids": writer.starts[-1]}])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    by_id = F.col("doc_id").asc_nulls_last()
+    ordered = docs.select("doc_id", "text").repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
     ordered.mapInArrow(write, "shard long, path string, n_docs long, n_ids long").write.parquet(f"{folder}/shards")
     return list_shards(spark, folder)
 
@@ -256,8 +259,9 @@ def map_documents(
                 with open_folder(folder)[0].open_input_file(row["path"]) as source:
                     shard = ShardReader(source)
                     results = [function(shard.document(i)) for i in range(len(shard.doc_ids))]
-                columns = [shard.doc_ids, row["first_id"] + shard.starts[:-1], np.diff(shard.starts), results]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], schema=schema)
+                columns = [row["first_id"] + shard.starts[:-1], np.diff(shard.starts), results]
+                doc_ids = pa.array(shard.doc_ids, pa.int64(), mask=shard.nameless)
+                yield pa.RecordBatch.from_arrays([doc_ids, *(pa.array(x, pa.int64()) for x in columns)], schema=schema)
 
     return shards.repartitionByRange(F.col("shard")).mapInArrow(read, f"doc_id long, start long, n_tokens long, {name} long")
 

@@ -101,6 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_doc
     ``labels`` has ``doc_id`` and a 0/1 column for each of ``categories``, which are
     learned in the given order; rows with a null label are left out.  At most
     ``max_docs`` labelled documents are used, chosen by a hash of ``doc_id``.
+    Without any, the chain has no weights and knows no probabilities.
     """
     usable = labels.select("doc_id", *categories).dropna().join(docs.filter("text is not null").select("doc_id"), "doc_id")
     chosen = usable.orderBy(F.xxhash64("doc_id"), *usable.columns).limit(max_docs)
@@ -119,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_doc
         .sort_values("doc_id", ignore_index=True)
     )
     if sample.empty:
-        raise ValueError("there is no labelled text to learn from")
+        return Chain(list(categories), np.empty(0, np.uint64), [])
     words = [np.frombuffer(w, np.uint64) for w in sample["words"]]
     known = np.array(sample["labels"].tolist())
     chain = Chain(list(categories), telling_words(words, known, max_terms), [])
@@ -139,8 +140,10 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id`` and one double
     column for each category, one row for each input row.  Null and empty texts
-    are scored as texts without words.
+    are scored as texts without words.  All probabilities of a chain without weights are null.
     """
+    if not chain.weights:
+        return docs.select("doc_id", *(F.lit(None).cast("double").alias(c) for c in chain.categories))
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

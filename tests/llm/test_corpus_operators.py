@@ -95,8 +95,19 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, tmp_path, monkeypatch):
     assert [r.n_tokens for r in rows] == [len(x) for x in expected]
     assert [r.start for r in rows] == [sum(map(len, expected[:i])) for i in range(len(expected))]
     assert [r.crc for r in rows] == [token_files.crc32_of(np.array(x)) for x in expected]
-    with pytest.raises(Exception, match="without doc_id"):
-        token_files.write_token_files(spark.createDataFrame([(None, "a")], "doc_id long, text string"), tokenizer_path(), str(tmp_path / "bad"))
+    nameless = spark.createDataFrame([(None, "b"), (7, "a"), (None, "a"), (0, "c")], "doc_id long, text string")
+    shards = token_files.write_token_files(nameless, tokenizer_path(), str(tmp_path / "nameless"))
+    rows = token_files.map_documents(shards, str(tmp_path / "nameless"), token_files.crc32_of, "crc").orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [0, 7, None, None] and rows[1].crc == rows[2].crc != rows[3].crc
+
+
+def test_nothing_to_learn_from(spark):
+    docs = frame(spark, ["some words", None], lang=[None, None])
+    for some in (docs, docs.limit(0)):
+        rows = sorted(language_id.score(some, language_id.train(some)).collect())
+        assert [(r.lang_pred, r.score, r.accepted) for r in rows] == [("und", 0, True), ("und", 0, False)][: some.count()]
+        chain = toxicity.train(some, spark.createDataFrame([], "doc_id long, toxic int"), ["toxic"])
+        assert [r.toxic for r in toxicity.score(some, chain).collect()] == [None, None][: some.count()]
 
 
 def test_mix_meets_targets_and_repeats(spark):
