@@ -263,7 +263,8 @@ def map_documents(
                 doc_ids = pa.array(shard.doc_ids, pa.int64(), mask=shard.nameless)
                 yield pa.RecordBatch.from_arrays([doc_ids, *(pa.array(x, pa.int64()) for x in columns)], schema=schema)
 
-    return shards.repartitionByRange(F.col("shard")).mapInArrow(read, f"doc_id long, start long, n_tokens long, {name} long")
+    # With a stated number of partitions, adaptive execution doesn't merge the short list of shards into one task.
+    return shards.repartitionByRange(max(1, shards.count()), "shard").mapInArrow(read, f"doc_id long, start long, n_tokens long, {name} long")
 
 
 def crc32_of(ids: np.ndarray) -> int:

@@ -101,6 +101,18 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, tmp_path, monkeypatch):
     assert [r.doc_id for r in rows] == [0, 7, None, None] and rows[1].crc == rows[2].crc != rows[3].crc
 
 
+def test_shards_are_read_in_many_tasks(spark, tmp_path):
+    schema = "shard long, path string, n_docs long, n_ids long, first_id long"
+    path = str(tmp_path / "one.bits")
+    with open(path, "wb") as out:
+        writer = token_files.ShardWriter(out, 8)
+        writer.add([1], [np.array([5], "<u4")])
+        writer.close()
+    shards = spark.createDataFrame([(i, path, 1, 1, i) for i in range(40)], schema)
+    tasks = token_files.map_documents(shards, str(tmp_path), int, "id").select(F.spark_partition_id()).distinct().count()
+    assert tasks > 10
+
+
 def test_nothing_to_learn_from(spark):
     docs = frame(spark, ["some words", None], lang=[None, None])
     for some in (docs, docs.limit(0)):
