@@ -1,12 +1,13 @@
 """Scoring of documents by masked pseudo-likelihood.
 
-A network predicts every character from the two on each side of it.  The sum of
-the log-probabilities of a document's characters is its pseudo-log-likelihood;
-text unlike the corpus has a low mean.
-
-The corpus enters as counts of all windows of five characters.  The network is
-trained in rounds: every task goes on from the shared weights with its share of
-the windows, and the tasks' results are averaged.
+A network predicts every byte of a text's UTF-8 from the eight on each side of
+it, which reach into the neighbouring words.  The sum of the log-probabilities
+of a document's bytes is its pseudo-log-likelihood; text unlike the corpus has a
+low mean.
+
+The network is trained in rounds, each with its share of the corpus: every task
+goes on from the shared weights with all bytes of its texts, and the tasks'
+results are averaged.  After the last round, every byte has been predicted.
 """
 
 from __future__ import annotations
@@ -19,68 +20,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirewire.llm.batches import small
-from hirewire.session import ensure_checkpoint_dir
+from hirewire.llm.hashing import chunks
 
-LETTERS = list("abcdefghijklmnopqrstuvwxyz")
-SYMBOLS = 64
-SIDE = 2
-WIDTH = 2 * SIDE + 1
+SYMBOLS = 257
+SIDE = 8
 EMBED, HIDDEN = 12, 48
-ROUNDS, BATCH, RATE = 4, 2048, 0.01
-PENDING = 1 << 22
-
-
-def _symbols() -> np.ndarray:
-    """Symbol of each code point below 0x250; 0 stands for the edge of a text."""
-    table = np.full(0x250, 6, np.uint8)
-    for point in range(0x250):
-        c = chr(point)
-        if (low := c.lower()) in LETTERS:
-            table[point] = 8 + ord(low) - 97
-        elif c.isalpha():
-            table[point] = 34 + ord(low[0]) % 30
-        elif c.isspace():
-            table[point] = 2 if c == "\n" else 1
-        elif c.isdigit():
-            table[point] = 3
-        elif c in ".,":
-            table[point] = 4 + (c == ",")
-    return table
-
-
-TABLE = _symbols()
-
-
-def windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The window around each character of all texts as one integer, and the number of characters before each text."""
-    edge = "\0" * SIDE
-    data = np.frombuffer((edge + "".join((t or "") + edge for t in texts)).encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.where(data < len(TABLE), TABLE[np.minimum(data, len(TABLE) - 1)], 34 + data % 30).astype(np.int64)
-    lengths = np.array([len(t or "") for t in texts])
-    starts = np.concatenate(([0], np.cumsum(lengths)))
-    inside = np.repeat(np.arange(len(texts)) * SIDE + SIDE, lengths) + np.arange(starts[-1])
-    outside = np.ones(len(symbols), bool)
-    outside[inside] = False
-    symbols[outside] = 0
-    keys = np.zeros(len(inside), np.int64)
-    for i in range(-SIDE, SIDE + 1):
-        keys = keys * SYMBOLS + symbols[inside + i]
-    return keys, starts
-
-
-def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols around the middle of each window, and the middle ones."""
-    all_ = np.stack([keys >> 6 * i & SYMBOLS - 1 for i in range(WIDTH - 1, -1, -1)], axis=1)
-    return np.delete(all_, SIDE, axis=1), all_[:, SIDE]
+ROUNDS, BATCH, RATE = 4, 2048, 0.005
+TASK_BYTES = 1 << 26
+LEAST_BYTES = 1 << 22
+AROUND = np.array([i for i in range(-SIDE, SIDE + 1) if i])
+
+
+def symbols_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all texts plus one, with ``SIDE`` zeros around each text, and the positions of the bytes."""
+    edge = np.zeros(SIDE, np.int16)
+    parts = [edge]
+    for text in texts:
+        parts += [np.frombuffer(text, np.uint8).astype(np.int16) + np.int16(1), edge]
+    symbols = np.concatenate(parts)
+    return symbols, np.flatnonzero(symbols)
 
 
 class Network:
-    """Embeddings of the characters around the middle, one hidden layer and a softmax over all symbols."""
+    """Embeddings of the bytes around the middle, one hidden layer and a softmax over all bytes."""
 
     def __init__(self, weights: list[np.ndarray] | None = None):
         random = np.random.default_rng(0)
         shapes = [(SYMBOLS, EMBED), (2 * SIDE * EMBED, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,)]
         self.weights = weights or [random.normal(0, 0.1, s).astype(np.float32) if len(s) > 1 else np.zeros(s, np.float32) for s in shapes]
+        self.first, self.second = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
+        self.step = 0
 
     def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         embed, w1, b1, w2, b2 = self.weights
@@ -88,84 +57,73 @@ class Network:
         h = np.tanh(x @ w1 + b1)
         logits = h @ w2 + b2
         logits -= logits.max(axis=1, keepdims=True)
-        return x, h, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """Log-probability of the middle character of each window."""
-        found = np.empty(len(keys), np.float32)
-        for i in range(0, len(keys), 8192):
-            around, middle = _split(keys[i : i + 8192])
-            found[i : i + 8192] = self._forward(around)[2][np.arange(len(middle)), middle]
+        return x, h, logits
+
+    def log_probabilities(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-probability of the symbol at each position."""
+        found = np.empty(len(at), np.float64)
+        for i in range(0, len(at), BATCH):
+            part = at[i : i + BATCH]
+            logits = self._forward(symbols[part[:, None] + AROUND])[2]
+            own = logits[np.arange(len(part)), symbols[part]]
+            found[i : i + BATCH] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
         return found
 
-    def train(self, keys: np.ndarray, counts: np.ndarray, seed: int) -> None:
-        """Adam steps on windows drawn as often as they are in the corpus, as many as there are different ones."""
-        random, total = np.random.default_rng(seed), np.cumsum(counts)
-        first, second = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
-        for step in range(1, 2 + len(keys) // BATCH):
-            around, middle = _split(keys[np.searchsorted(total, random.integers(0, total[-1], BATCH), "right")])
-            for w, g, m, v in zip(self.weights, self._gradients(around, middle), first, second, strict=True):
+    def train(self, symbols: np.ndarray, at: np.ndarray) -> None:
+        """Adam steps that go through all positions once, in random order."""
+        at = np.random.default_rng(self.step).permutation(at)
+        for i in range(0, len(at), BATCH):
+            part = at[i : i + BATCH]
+            self.step += 1
+            rate = RATE * len(part) / BATCH
+            for w, g, m, v in zip(self.weights, self._gradients(symbols[part[:, None] + AROUND], symbols[part]), self.first, self.second, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
-                w -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+                w -= rate * (m / (1 - 0.9**self.step)) / (np.sqrt(v / (1 - 0.99**self.step)) + 1e-6)
 
     def _gradients(self, around: np.ndarray, middle: np.ndarray) -> list[np.ndarray]:
-        embed, w1, _, w2, _ = self.weights
-        x, h, logs = self._forward(around)
-        d2 = np.exp(logs)
+        _, w1, _, w2, _ = self.weights
+        x, h, d2 = self._forward(around)
+        np.exp(d2, out=d2)
+        d2 /= d2.sum(axis=1, keepdims=True)
         d2[np.arange(len(middle)), middle] -= 1
         d2 /= len(middle)
         d1 = d2 @ w2.T * (1 - h * h)
         dx = (d1 @ w1.T).reshape(-1, EMBED)
-        one = np.zeros((around.size, SYMBOLS), np.float32)
-        one[np.arange(around.size), around.ravel()] = 1
-        return [one.T @ dx, x.T @ d1, d1.sum(axis=0), h.T @ d2, d2.sum(axis=0)]
-
-
-def count_windows(docs: DataFrame) -> DataFrame:
-    """How often each window occurs in all texts: ``window`` and ``n``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, waiting = np.empty(0, np.int64), np.empty(0, np.int64), []
-        for batch in small(batches):
-            waiting.append(np.unique(windows(batch["text"].to_pylist())[0], return_counts=True))
-            if sum(len(k) for k, _ in waiting) > PENDING:
-                keys, counts, waiting = *_merged([(keys, counts), *waiting]), []
-                if len(keys) > PENDING:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["window", "n"])
-                    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        keys, counts = _merged([(keys, counts), *waiting])
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["window", "n"])
-
-    return docs.select("text").mapInArrow(count, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([c for _, c in parts]), minlength=len(keys)).astype(np.int64)
+        embed = np.stack([np.bincount(around.ravel(), dx[:, k], SYMBOLS) for k in range(EMBED)], axis=1).astype(np.float32)
+        return [embed, x.T @ d1, d1.sum(axis=0), h.T @ d2, d2.sum(axis=0)]
 
 
 def train(docs: DataFrame) -> Network:
-    """Train a network on all windows of all texts; ``docs`` needs ``text``."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    counts = count_windows(docs).checkpoint()
+    """Train a network on all bytes of all texts; ``docs`` needs ``text``.
+
+    Texts are dealt evenly to the tasks, so that each sees a mixture of the
+    corpus.  A corpus of less than ``LEAST_BYTES`` is gone through several times.
+    """
+    texts = docs.select("text").filter("text <> ''")
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(min(docs.sparkSession.sparkContext.defaultParallelism, total // BATCH), total // ROUNDS // TASK_BYTES, 1)
+    passes = -(-LEAST_BYTES // max(total, LEAST_BYTES // 100))
     network = Network()
     for number in range(ROUNDS):
         weights = network.weights
 
-        def go_on(batches: Iterator[pa.RecordBatch], weights=weights, number=number) -> Iterator[pa.RecordBatch]:
-            share = pa.Table.from_batches(batches, pa.schema([("window", pa.int64()), ("n", pa.int64())]))
-            if len(share):
-                own = Network([w.copy() for w in weights])
-                order = np.argsort(keys := share["window"].to_numpy())
-                n = share["n"].to_numpy()[order]
-                own.train(keys[order], n, number)
+        def go_on(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
+            own, n = Network([w.copy() for w in weights]), 0
+            for batch in small(batches):
+                for _, part in chunks(batch["text"].to_pylist()):
+                    symbols, at = symbols_of(part)
+                    n += len(at)
+                    for _ in range(passes):
+                        own.train(symbols, at)
+            if n:
                 flat = np.concatenate([w.ravel() for w in own.weights])
-                yield pa.RecordBatch.from_arrays([pa.array([float(n.sum())]), pa.array([flat.tobytes()])], ["n", "weights"])
+                yield pa.RecordBatch.from_arrays([pa.array([float(n)]), pa.array([flat.tobytes()])], ["n", "weights"])
 
-        results = counts.mapInArrow(go_on, "n double, weights binary").toPandas()
+        share = texts.filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number).repartition(tasks)
+        results = share.mapInArrow(go_on, "n double, weights binary").toPandas()
         if results.empty:
-            break
+            continue
         flat = np.average(np.stack([np.frombuffer(w, np.float32) for w in results["weights"]]), axis=0, weights=results["n"]).astype(np.float32)
         parts = np.split(flat, np.cumsum([w.size for w in weights])[:-1])
         network = Network([p.reshape(w.shape) for p, w in zip(parts, weights, strict=True)])
@@ -176,19 +134,22 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
     """Pseudo-log-likelihood of each document.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id``, ``n_chars``,
-    ``log_likelihood`` (summed) and ``mean_log_likelihood`` (0 for null and empty
-    texts, whose sum is 0 too), one row for each input row.
+    ``log_likelihood`` (summed) and ``mean_log_likelihood`` (of a byte; 0 for null
+    and empty texts, whose sum is 0 too), one row for each input row.
     """
     weights = network.weights
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Network(weights)
         for batch in small(batches):
-            keys, starts = windows(batch["text"].to_pylist())
-            different, at = np.unique(keys, return_inverse=True)
-            sums = np.concatenate(([0.0], np.cumsum(own.log_probabilities(different).astype(np.float64)[at])))[starts]
-            total, n = np.diff(sums), np.diff(starts)
-            columns = [batch["doc_id"], pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1))]
+            texts, total, size = batch["text"].to_pylist(), [], []
+            for _, part in chunks(texts):
+                symbols, at = symbols_of(part)
+                ends = np.cumsum([0] + [len(t) for t in part])
+                total.append(np.diff(np.concatenate(([0.0], np.cumsum(own.log_probabilities(symbols, at))))[ends]))
+                size.append(np.diff(ends))
+            total, size, n = np.concatenate(total), np.concatenate(size), [len(t or "") for t in texts]
+            columns = [batch["doc_id"], pa.array(n, pa.int64()), pa.array(total), pa.array(total / np.maximum(size, 1))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_chars", "log_likelihood", "mean_log_likelihood"])
 
     return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_chars long, log_likelihood double, mean_log_likelihood double")

@@ -309,8 +309,16 @@ def test_pseudo_likelihood_prefers_the_corpus(spark):
     rows = {r.doc_id: r for r in pseudo_likelihood.score(frame(spark, [prose(2000, 200), jumbled, None, ""]), network).collect()}
     assert rows[0].mean_log_likelihood > rows[1].mean_log_likelihood + 1
     assert (rows[2].log_likelihood, rows[3].n_chars) == (0, 0)
-    keys, _ = pseudo_likelihood.windows(["abc"])
-    assert rows[0].n_chars == len(prose(2000, 200)) and len(keys) == 3
+    symbols, at = pseudo_likelihood.symbols_of([b"abc", b"", b"d"])
+    assert rows[0].n_chars == len(prose(2000, 200)) and symbols[at].tolist() == [98, 99, 100, 101]
+
+
+def test_pseudo_likelihood_tells_digits_and_word_order_apart(spark):
+    texts = ["the 1111 red fox ran to the old den " * 5, "νέα λόγια " * 10] * 60
+    network = pseudo_likelihood.train(frame(spark, texts))
+    tried = [texts[0], texts[0].replace("1111", "7294"), "den old the to ran fox red 1111 the " * 5, texts[1], "έναλ όγαι " * 10]
+    rows = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.score(frame(spark, tried), network).collect()}
+    assert rows[0] > max(rows[1], rows[2]) + 0.3 and rows[3] > rows[4] + 0.3
 
 
 def test_queries_and_pipeline_run(spark):
