@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewire.llm import decontaminate, language_id, line_dedup, mixing, private_data, pseudo_likelihood, quality_rules, shingle_join, token_files, toxicity
+from hirewire.llm import (
+    bottom_k,
+    decontaminate,
+    filter_audit,
+    language_id,
+    line_dedup,
+    mixing,
+    private_data,
+    pseudo_likelihood,
+    quality_rules,
+    shingle_join,
+    token_files,
+    toxicity,
+    vector_codes,
+)
 from hirewire.session import ensure_checkpoint_dir, new_work_dir
 from hirewire.sources.tables import read_table
 
@@ -105,3 +119,42 @@ def private_spans(spark: SparkSession, root: str) -> DataFrame:
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are ordinary text of their language."""
     return quality_rules.judge(read_table(spark, root, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint, and how it changes when the next document's start replaces half of the text.
+
+    The next document is that of the next smaller ``doc_id``; the last is followed by the first.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sketches, n_chars = bottom_k.sketcher(), F.char_length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.left("text", n_chars - half), F.left(F.coalesce("next_text", F.lit("")), half))
+    pairs = bottom_k.with_next(docs, "text", "next_text").withColumn("edited", edited)
+    found = pairs.select(
+        "doc_id",
+        n_chars.cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        *(sketches(c).alias(f"{c}_sketch") for c in ("text", "edited", "next_text")),
+    )
+    return found.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        bottom_k.as_text(F.col("text_sketch")).alias("fingerprint"),
+        bottom_k.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        bottom_k.resemblance(F.col("text_sketch"), F.col("edited_sketch")).alias("near_edited"),
+        bottom_k.resemblance(F.col("text_sketch"), F.col("next_text_sketch")).alias("near_next"),
+        bottom_k.distinct_windows(F.col("text_sketch")).alias("n_windows"),
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each filter removes, alone and after others, in every order of the filters and every language."""
+    return filter_audit.audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code of each embedding and what it loses."""
+    codes, codebooks = vector_codes.compress(read_table(spark, root, "embeddings"))
+    return codes.withColumn("codebooks_sha256", F.lit(vector_codes.digest(codebooks)))
