@@ -21,7 +21,8 @@ SIZE = 5
 K = 128
 RANGE = 2.0**63
 PLACES = mix(np.arange(64, dtype=np.uint64), 12) | np.uint64(1)
-RANGE_ROWS = 20_000
+RANGE_ROWS = 1000
+MAX_RANGES = 100_000
 
 
 def sketch_of(words: np.ndarray, size: int, k: int) -> np.ndarray:
@@ -98,7 +99,8 @@ def with_next(docs: DataFrame, column: str, name: str) -> DataFrame:
     A row without ``doc_id`` has no place in the order: its next value is null.
     """
     known = docs.select("doc_id").filter("doc_id is not null")
-    dealt = known.repartitionByRange(known.count() // RANGE_ROWS + 1, "doc_id").withColumn("_range", F.spark_partition_id())
+    n_ranges = min(known.count() // RANGE_ROWS + 1, MAX_RANGES)
+    dealt = known.repartitionByRange(n_ranges, "doc_id").withColumn("_range", F.spark_partition_id())
     last = [row[0] for row in dealt.groupBy("_range").agg(F.max("doc_id")).select("max(doc_id)").collect()]
     bounds = np.sort(np.array(last or [0], np.int64))  # the largest id of each range
 

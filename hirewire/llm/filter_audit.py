@@ -126,11 +126,11 @@ def failure_masks(docs: DataFrame) -> DataFrame:
             for doc_id, digest in zip(ids, digests, strict=True):
                 if doc_id is not None:
                     known[digest] = min(doc_id, known.get(digest, doc_id))
-            for doc_id, text, digest in zip(ids, texts, digests, strict=True):
+            for i, (doc_id, text, digest) in enumerate(zip(ids, texts, digests, strict=True)):
                 mask = failures(text.encode(), len(text))
                 copy = doc_id is not None and doc_id > known[digest]
                 sent = doc_id is not None and not copy
-                rows.append((mask | COPY * copy, telling_prefix(text, crowded.value), 0 if sent else 1 + digest[0], text if sent else None))
+                rows.append((mask | COPY * copy, telling_prefix(text, crowded.value), 0 if sent else 1 + i % 1000, text if sent else None))
             values = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), schema.types[2:], strict=True)] if rows else []
             if rows:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["part"], *values], schema=schema)
