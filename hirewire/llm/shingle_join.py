@@ -186,8 +186,9 @@ def heads_by(docs: DataFrame, size: int, keys_of: Callable[[np.ndarray], np.ndar
             if keys:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
 
-    keys = docs.mapInArrow(emit, "key long, doc_id long")
-    same = Window.partitionBy(F.shiftright("key", 2))
+    # The part is a column, not an expression, so that the three windows share one exchange.
+    keys = docs.mapInArrow(emit, "key long, doc_id long").withColumn("part", F.shiftright("key", 2))
+    same = Window.partitionBy("part")
     return (
         keys.withColumn("head", F.min("doc_id").over(same))
         .withColumn("last", F.max("doc_id").over(same))
