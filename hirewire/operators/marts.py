@@ -81,7 +81,7 @@ def _term_slices(terms: DataFrame) -> list[DataFrame]:
     out = []
     for i in range(slices):
         piece = pairs if slices == 1 else pairs.where(bucket == i)
-        rows = [(t, p, required_literals(p)) for t, p in piece.toLocalIterator()]
+        rows = [(t, p, required_literals(p)) for t, p in piece.collect()]
         out.append(
             terms.sparkSession.createDataFrame(
                 rows, "canonical_term string, match_pattern string, _needles array<string>"
