@@ -266,6 +266,29 @@ def posting_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def survival_curves(silver: DataFrame, raw: DataFrame, grace: int) -> DataFrame:
+    """Share of cleaned postings still online at each age, per role category (Kaplan-Meier estimate).
+
+    A posting's age is the number of days from its first to its last capture.  It
+    has ended if its feed was captured more than ``grace`` days after that;
+    otherwise it may still be online and only counts as at risk up to its age.
+    Captures are reduced to a row per posting before they meet the cleaned table,
+    and the curves run over at most one row per category and age.
+    """
+    captured = raw.select("source_platform", F.col("as3_job_id").alias("external_job_id"), rules.snapshot_date("source_file").alias("day"))
+    spans = captured.where("external_job_id is not null").groupBy(*KEY).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    newest = captured.groupBy("source_platform").agg(F.max("day").alias("newest"))
+    known = silver.select(*KEY, "job_category").join(spans, KEY).join(F.broadcast(newest), "source_platform").where("last is not null")
+    ages = known.groupBy("job_category", F.datediff("last", "first").alias("days")).agg(
+        F.count("*").alias("n"), F.count_if(F.date_add("last", grace) < F.col("newest")).alias("ended")
+    )
+    older = Window.partitionBy("job_category").orderBy(F.desc("days"))
+    at_risk = ages.withColumn("at_risk", F.sum("n").over(older)).where("ended > 0")
+    younger = Window.partitionBy("job_category").orderBy("days")
+    share = F.product(1 - F.col("ended") / F.col("at_risk")).over(younger)
+    return at_risk.select("job_category", "days", "at_risk", "ended", share.alias("online_share"))
+
+
 def missing_value_drift(datasets: dict[str, DataFrame], threshold: float) -> DataFrame:
     """Monthly share of missing values per raw field, and whether it moved by more than ``threshold``.
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewire.functions.needles import required_literals
-from hirewire.operators import market, marts
+from hirewire.operators import market, marts, reports
+from hirewire.operators.postings import KEY
 from hirewire.plans import cleaning
 from hirewire.plans.marts import tech_terms
 from hirewire.plans.refresh import publish_table, rebuild
@@ -19,6 +20,7 @@ from hirewire.session import new_work_dir
 from hirewire.sources.tables import CARD_POSTINGS, RAW_POSTINGS, read_table
 
 DEFAULT_KNOWN = ("databricks", "python")
+DEFAULT_GRACE_DAYS = 30
 DEFAULT_SINCE = dt.date(2026, 1, 1)
 PUBLISHED = {
     "silver": "silver",
@@ -44,6 +46,51 @@ def monthly_market_report(spark: SparkSession, root: str, warehouse: str | None
     return market.monthly_market_report(**published_tables(spark, root, warehouse))
 
 
+def standing_reports(silver: DataFrame, salary: DataFrame, technologies: DataFrame, trends: DataFrame) -> dict[str, DataFrame]:
+    """All standing market reports, from the four published tables alone.
+
+    Reports by technology take the posting's employer, date and category from
+    narrow columns of the cleaned table.
+    """
+    details = silver.select(*KEY, "employer", "posted_date", "job_category")
+    tagged = details.join(technologies, KEY, "left")
+    mentions = tagged.where("mentioned_technologies is not null")
+    none = F.array().cast("array<string>")
+    every = tagged.withColumn("mentioned_technologies", F.coalesce("mentioned_technologies", none))
+    return {
+        "category_mix_by_month": reports.category_mix_by_month(silver),
+        "employer_category_totals": reports.employer_category_totals(trends),
+        "employer_month_growth": reports.employer_month_growth(trends),
+        "employer_technology_profile": reports.employer_technology_profile(mentions),
+        "language_mix_by_month": reports.language_mix_by_month(silver),
+        "monthly_market_report": market.monthly_market_report(silver, salary, technologies, trends),
+        "origin_site_mix": reports.origin_site_mix(silver),
+        "posting_age_at_capture": reports.posting_age_at_capture(silver),
+        "salary_disclosure_rate": reports.salary_disclosure_rate(silver),
+        "seniority_mix_by_category": reports.seniority_mix_by_category(silver),
+        "technology_pairs": reports.technology_pairs(technologies),
+        "technology_share_by_category": reports.technology_share_by_category(every),
+        "technology_trends_monthly": reports.technology_trends_monthly(mentions),
+        "term_frequency": reports.term_frequency(technologies),
+    }
+
+
+def publish_market_reports(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Replace every standing report below ``warehouse/reports/market`` and return their numbers of rows.
+
+    The raw layer is read only if the published tables don't exist yet.
+    """
+    warehouse = warehouse or new_work_dir(spark, "published")
+    built = standing_reports(**published_tables(spark, root, warehouse))
+    rows = [(name, publish_table(df, f"{warehouse}/reports/market/{name}").count()) for name, df in built.items()]
+    return spark.createDataFrame(rows, "report string, rows long")
+
+
+def posting_survival_curves(spark: SparkSession, root: str, grace: int = DEFAULT_GRACE_DAYS) -> DataFrame:
+    """How long postings of each role category stay online."""
+    return market.survival_curves(cleaning.silver_postings(spark, root), cleaning.raw_postings(spark, root), grace)
+
+
 def skill_gap_ranking(spark: SparkSession, root: str, known: tuple[str, ...] = DEFAULT_KNOWN) -> DataFrame:
     """Which single further technology opens up most postings to someone who knows ``known``."""
     tagged = marts.posting_technologies(cleaning.silver_postings(spark, root), tech_terms(spark, root))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from hirewire.operators.market import WATCHED_FIELDS
-from hirewire.plans.cleaning_sql import CONFORMED_POSTINGS, MULTI_SOURCE_SILVER, WHITE_SPACE_CLASS, fold_name
+from hirewire.plans.cleaning_sql import CLEAN, CONFORMED_POSTINGS, MULTI_SOURCE_SILVER, WHITE_SPACE_CLASS, fold_name, snapshot_date
 from hirewire.plans.marts_sql import MART_CTES
 
 MONTHLY_MARKET_REPORT = f"""WITH {MART_CTES},
@@ -94,3 +94,25 @@ shared AS (
   FROM counted
 )
 SELECT *, coalesce(abs(missing_share - previous_share) > 0.05 + 1e-9, false) AS drifted FROM shared"""
+
+SURVIVAL_CURVES = rf"""
+WITH {CLEAN}, captured AS (
+    SELECT source_platform, as3_job_id AS external_job_id, {snapshot_date('source_file')} AS day FROM raw_postings
+), spans AS (
+    SELECT source_platform, external_job_id, min(day) AS first, max(day) AS last FROM captured GROUP BY ALL
+), newest AS (
+    SELECT source_platform, max(day) AS newest FROM captured GROUP BY ALL
+), known AS (
+    SELECT job_category, last - first AS days, newest - last > 30 AS ended
+    FROM silver JOIN spans USING (source_platform, external_job_id) JOIN newest USING (source_platform)
+    WHERE last IS NOT NULL
+), ages AS (
+    SELECT job_category, days, count(*) FILTER (ended) AS ended FROM known GROUP BY ALL
+), steps AS (
+    SELECT *, (SELECT count(*) FROM known k WHERE k.job_category = a.job_category AND k.days >= a.days) AS at_risk
+    FROM ages a WHERE ended > 0
+)
+SELECT job_category, days::INTEGER AS days, at_risk, ended,
+    product(1 - ended / at_risk) OVER (PARTITION BY job_category ORDER BY days) AS online_share
+FROM steps
+"""
