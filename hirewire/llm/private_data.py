@@ -2,15 +2,12 @@
 
 Patterns find the protected entities: e-mail addresses, IP addresses, payment
 card and phone numbers.  A word near an entity discloses it if the word alone
-makes the entity likely.  Over the whole corpus, the disclosure of entity ``c``
-by term ``t`` is their pointwise mutual information as a share of what there is
-to know about the entity::
-
-    log(P(c | t) / P(c)) / log(1 / P(c))
-
-It is 1 if the term never occurs without the entity, and 0 if the term tells
-nothing.  Terms of high disclosure are removed wherever they stand, since they
-give the entity away without it, and terms of medium disclosure are generalised.
+makes the entity likely: the disclosure of entity ``c`` by term ``t`` is the share
+of the term's occurrences in the corpus that stand near the entity, ``P(c | t)``.
+It is taken at the lower end of its confidence interval, so that one meeting is no
+proof, and it doesn't depend on the size of the corpus.  Terms of high disclosure
+are removed wherever they stand, since they give the entity away without it, and
+terms of medium disclosure are generalised.
 """
 
 from __future__ import annotations
@@ -33,6 +30,8 @@ PATTERNS = {
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 TERM = r"\p{L}{2,}+"
 SPAN = "struct<start: int, kind: int, end: int>"
+REACH = 100  # characters before and after an entity, within its line, whose words are near it
+SLOTS = 1 << 18
 
 
 def occurrences(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
@@ -71,7 +70,7 @@ def entities(text: Column) -> Column:
     found = []
     for number, (kind, pattern) in enumerate(PATTERNS.items()):
         spans = F.transform(
-            F.filter(occurrences(text, pattern), lambda x: _holds(kind, x["value"])),
+            occurrences(text, pattern, lambda value: _holds(kind, value)),
             lambda x: F.struct(x["start"], F.lit(number).alias("kind"), x["end"], x["value"]),
         )
         found.append(F.when(F.contains(text, F.lit(needs[kind])), spans).otherwise(none) if kind in needs else spans)
@@ -79,23 +78,42 @@ def entities(text: Column) -> Column:
 
 
 def _surroundings(text: Column, found: Column) -> Column:
-    """The terms in each entity's line, outside of all entities."""
+    """Each entity's value with the terms near it, which are outside of all addresses and not cut off."""
 
     def of(entity: Column) -> Column:
-        before = F.substring_index(F.substring(text, F.lit(1), entity["start"]), "\n", -1)
-        first = entity["start"] - F.length(before)
-        line = F.substring_index(F.substring(text, first + 1, F.length(text)), "\n", 1)
-        terms = F.transform(
-            occurrences(line, TERM),
-            lambda t: F.struct((first + t["start"]).alias("start"), (first + t["end"]).alias("end"), F.lower(t["value"]).alias("term")),
-        )
-        outside = F.filter(terms, lambda t: ~F.exists(found, lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
-        return F.struct(F.lower(entity["value"]).alias("entity"), F.xxhash64(line).alias("line"), outside.alias("terms"))
+        first = F.greatest(entity["start"] - REACH, F.lit(0))
+        before = F.substring_index(F.substring(text, first + 1, entity["start"] - first), "\n", -1)
+        after = F.substring_index(F.substring(text, entity["end"] + 1, F.lit(REACH)), "\n", 1)
+        # A part that reaches as far as it may can begin or end within a word.
+        before = F.when(F.length(before) < REACH, before).otherwise(F.regexp_replace(before, r"^[^\s]+", ""))
+        after = F.when(F.length(after) < REACH, after).otherwise(F.regexp_replace(after, r"[^\s]+$", ""))
+        near = F.concat(before, F.lit(" "), after)
+        words = F.regexp_extract_all(F.lower(F.regexp_replace(near, PATTERNS["email"], " ")), F.lit(TERM), F.lit(0))
+        return F.struct(F.lower(entity["value"]).alias("entity"), F.xxhash64(near).alias("line"), words.alias("terms"))
 
     return F.transform(found, of)
 
 
-def find_private_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: float = 0.9) -> DataFrame:
+def lower_bound(share: Column, n: Column) -> Column:
+    """Lower end of Wilson's confidence interval, one standard error wide, of a share observed ``n`` times."""
+    return (share + 1 / (2 * n) - F.sqrt(share * (1 - share) / n + 1 / (4 * n * n))) / (1 + 1 / n)
+
+
+def slots_of(terms: DataFrame) -> Callable[[Column], Column]:
+    """A test that holds for all of the terms and few other words, of a fixed size whatever their number."""
+    slot = F.pmod(F.xxhash64("term"), F.lit(SLOTS))
+    bits = terms.select((slot / 64).cast("int").alias("place"), F.expr(f"shiftleft(1L, int(pmod(xxhash64(term), {SLOTS}) % 64))").alias("bit"))
+    filled = {r["place"]: r["bits"] for r in bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).collect()}
+    known = F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(SLOTS // 64))), ",").cast("array<long>")
+
+    def may_be(word: Column) -> Column:
+        slot = F.pmod(F.xxhash64(F.lower(word)), F.lit(SLOTS))
+        return F.getbit(F.get(known, (slot / 64).cast("int")), (slot % 64).cast("int")) == 1
+
+    return may_be
+
+
+def find_private_data(docs: DataFrame, generalise_at: float = 0.6, remove_at: float = 0.7) -> DataFrame:
     """Spans of each document that hold or disclose personal data.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns one row for each input row:
@@ -103,9 +121,9 @@ def find_private_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: fl
     (disclosing terms), both arrays of ``start``, ``kind`` and ``end``.  The kind of
     a term is 4 to be generalised and 5 to be removed.
 
-    ``P(c | t)`` is smoothed towards ``P(c)`` with the weight of one line, against the
-    number of different lines that term and entity share.  So terms beside rare
-    entities count too, and copies of one line disclose nothing more than the line.
+    Copies of one line count once among the observations of ``P(c | t)``.  By default,
+    a term that never occurs without the entity is generalised after two different
+    lines and removed after three.
 
     * A null text is empty and has no spans.
     * Rows that repeat a ``doc_id`` are searched each by itself; rows without one have entities but no terms.
@@ -117,43 +135,37 @@ def find_private_data(docs: DataFrame, generalise_at: float = 0.7, remove_at: fl
         .select("doc_id", F.xxhash64("text").alias("version"), "found", F.when(F.size("found") > 0, _surroundings(F.col("text"), F.col("found"))).alias("near"))
         .checkpoint()
     )
-    near = found.select(F.explode("near").alias("near")).select("near.entity", "near.line", F.explode("near.terms.term").alias("term"))
+    near = found.select(F.explode("near").alias("near")).select("near.entity", "near.line", F.explode("near.terms").alias("term"))
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    counts = words.groupBy("term").agg(F.count("*").alias("n"))
     pairs = (
         near.groupBy("term", "entity", "line")
         .agg(F.count("*").alias("n"))
         .groupBy("term", "entity")
         .agg(F.sum("n").alias("together"), F.count("*").alias("lines"))
+        .filter(lower_bound(F.lit(1.0), F.col("lines")) >= generalise_at)  # it would not do even if the term always met the entity
+        .checkpoint()
     )
-    known = found.select(F.explode("near.entity").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = found.count()
-    likely = F.least(F.col("n_entity") / F.lit(total + 1), F.lit(0.5))
-    share = (F.col("lines") * F.least(F.col("together") / F.col("n"), F.lit(1.0)) + likely) / (F.col("lines") + 1)
+    asked = slots_of(pairs)
+    counts = words.filter(asked(F.col("term"))).groupBy("term").agg(F.count("*").alias("n"))
+    share = F.least(F.col("together") / F.col("n"), F.lit(1.0))
     telling = (
-        pairs.join(known, "entity")
-        .join(counts, "term")
+        pairs.join(counts, "term")
         .groupBy("term")
-        .agg(F.max(F.log(share / likely) / -F.log(likely)).alias("disclosure"))
+        .agg(F.max(lower_bound(share, F.col("lines") / share)).alias("disclosure"))
         .filter(F.col("disclosure") >= generalise_at)
         .select("term", F.when(F.col("disclosure") >= remove_at, 5).otherwise(4).alias("kind"))
+        .checkpoint()
     )
-    versions = texts.filter("doc_id is not null").withColumn("version", F.xxhash64("text"))
-    told = (
-        versions.select("doc_id", "version", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-        .join(telling, "term")
-        .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.when(F.col("kind") == 4, F.col("term"))).alias("medium"), F.collect_set(F.when(F.col("kind") == 5, F.col("term"))).alias("high"))
-    )
-
-    def is_telling(value: Column) -> Column:
-        return F.array_contains("high", F.lower(value)) | F.array_contains("medium", F.lower(value))
-
-    hits = F.transform(
-        occurrences(F.col("text"), TERM, is_telling),
-        lambda t: F.struct(t["start"], F.when(F.array_contains("high", F.lower(t["value"])), 5).otherwise(4).alias("kind"), t["end"]),
+    # Only words that may be telling leave their text, so no text is shuffled.
+    may_tell = slots_of(telling)
+    every_word = F.regexp_extract_all(F.col("text"), F.lit(TERM), F.lit(0))
+    candidates = (
+        texts.filter("doc_id is not null")
+        .filter(F.exists(every_word, may_tell))
+        .select("doc_id", F.xxhash64("text").alias("version"), F.explode(occurrences(F.col("text"), TERM, may_tell)).alias("t"))
+        .select("doc_id", "version", "t.start", "t.end", F.lower("t.value").alias("term"))
     )
-    terms = versions.join(told, ["doc_id", "version"]).select("doc_id", "version", hits.alias("terms")).dropDuplicates(["doc_id", "version"])
+    terms = candidates.join(telling, "term").groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end"))).alias("terms"))
     base = F.transform("found", lambda x: F.struct(x["start"], x["kind"], x["end"]))
     outside = F.filter("terms", lambda t: ~F.exists("base", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
     return found.select("doc_id", "version", base.alias("base")).join(terms, ["doc_id", "version"], "left").select(

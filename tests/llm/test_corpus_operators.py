@@ -254,12 +254,47 @@ def test_private_data(spark):
     assert all(clean[i] == texts[i] for i in range(3 + len(ODD) + 3, len(texts)))
 
 
-def test_disclosing_terms_are_marked_wherever_they_stand(spark):
-    """Names and addresses are made up for the test."""
-    texts = ["Quibbert: q@x.org and more", "we met Quibbert there", *["we met and more there"] * 200]
+@pytest.mark.parametrize("others", [50, 2000])
+def test_disclosing_terms_are_marked_wherever_they_stand(spark, others):
+    """Names and addresses are made up for the test.  One meeting is no proof, however large the corpus."""
+    met = [f"Quibbert {w}: q@x.org and more" for w in ("here", "there", "today", "now", "then", "later", "once", "twice")]
+    texts = ["we met Quibbert there", "Plonk: p@x.org and more", "we met Plonk there", *met, *["we met here and there and more today"] * others]
     rows = {r.doc_id: r for r in private_data.find_private_data(frame(spark, texts)).collect()}
-    marked = [[texts[i][s.start : s.end] for s in rows[i].terms] for i in range(3)]
-    assert marked == [["Quibbert"], ["Quibbert"], []]
+    marked = [[texts[i][s.start : s.end] for s in rows[i].terms] for i in range(len(texts))]
+    assert marked == [["Quibbert"], [], [], *[["Quibbert"]] * 8, *[[]] * others]
+
+
+def test_private_data_in_one_long_line(spark):
+    """The addresses are made up for the test."""
+    text = f"{prose(3, 100_000)} me@x.org {prose(4, 100_000)} 12 34 56 +1 234 567 8901"
+    row = private_data.find_private_data(frame(spark, [text])).first()
+    assert [text[s.start : s.end] for s in row.base] == ["me@x.org", "+1 234 567 8901"] and not row.terms
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_base_spans_equal_those_of_python(spark, size):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], size, "documents.parquet"))
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    def holds(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        return {"email": True, "ip": kind != "ip" or max(map(int, value.split("."))) <= 255, "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
+
+    def want(text):
+        return sorted((m.start(), k, m.end()) for k, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, text or "") if holds(kind, m[0]))
+
+    got = private_data.find_private_data(docs).select("doc_id", "version", "base").collect()
+    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"), "text").collect()
+    assert sorted((r.doc_id, r.version, [tuple(s) for s in r.base]) for r in got) == sorted((r.doc_id, r.version, want(r.text)) for r in texts)
 
 
 def test_language_held_out_accuracy(spark):
