@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from hirewire.functions import rules
 from hirewire.operators import audits, postings
+from hirewire.plans.refresh import publish_ingest_report, publish_table
 from hirewire.session import new_work_dir
+from hirewire.sources import landing
 from hirewire.sources.tables import CARD_POSTINGS, RAW_POSTINGS, read_table
 
 
@@ -74,9 +76,15 @@ def origin_site_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.origin_site_audit(raw_postings(spark, root))
 
 
-def quarantine_keyless_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows that cannot enter the cleaned table because they have no job id."""
-    return audits.keyless_rows(raw_postings(spark, root))
+def quarantine_keyless_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Raw rows that cannot enter the cleaned table because they have no job id.
+
+    They are written to ``warehouse/quarantine_keyless``, and their number to the ingest report.
+    """
+    warehouse = warehouse or new_work_dir(spark, "keyless")
+    rows = publish_table(audits.keyless_rows(raw_postings(spark, root)), f"{warehouse}/quarantine_keyless")
+    publish_ingest_report(rows, landing.read_quarantine(spark, warehouse), warehouse)
+    return rows
 
 
 def duplicate_records_in_files(spark: SparkSession, root: str) -> DataFrame:

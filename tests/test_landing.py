@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from hirewire.plans import refresh
+from hirewire.plans import cleaning, refresh
 from hirewire.sources import landing
 
 
@@ -195,3 +195,10 @@ def test_refresh_quarantines_keyless_rows_and_reports_ingest_counts(spark, site,
         refresh.daily_refresh(spark, land, wh, terms, strict=True)
     failing = {(r["dataset"], r["column_name"]): r["failing"] for r in spark.read.parquet(f"{wh}/reports/quality").collect()}
     assert failing[("trends", "employer")] == 1
+
+
+def test_keyless_rows_get_a_table_and_are_counted(spark, sf001, tmp_path):
+    rows = cleaning.quarantine_keyless_rows(spark, sf001, str(tmp_path))
+    report = {r.check_name: r.failing for r in spark.read.parquet(f"{tmp_path}/reports/ingest").collect()}
+    assert report == {"keyless_rows": spark.read.parquet(f"{tmp_path}/quarantine_keyless").count(), "corrupt_files": 0}
+    assert report["keyless_rows"] == rows.count() > 0
