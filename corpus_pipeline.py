@@ -33,11 +33,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
     """Keep the document with the smallest id of each group of near copies, and of rows with the same id that with the smallest text."""
     groups = shingle_join.near_duplicate_components(docs, size=5, percent=80)
     others = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
-    repeated = kept.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").drop("count")
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id").checkpoint()
+    if not repeated.limit(1).count():  # else the texts would be shuffled twice more for nothing
+        return kept
     row = F.struct("text", F.struct(*docs.columns).alias("row"))
     once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(row).alias("least")).select("least.row.*")
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
