@@ -184,15 +184,17 @@ def heads_by(docs: DataFrame, size: int, keys_of: Callable[[np.ndarray], np.ndar
                     keys.append(keys_of(members))
                     ids.append(np.full(len(keys[-1]), doc_id))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
+                key = np.concatenate(keys)
+                columns = [key >> np.uint64(2), key & BOTH, np.concatenate(ids)]
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(t)) for x, t in zip(columns, ("i8", "i1", "i8"), strict=True)], ["part", "side", "doc_id"])
 
     # The part is a column, not an expression, so that the three windows share one exchange.
-    keys = docs.mapInArrow(emit, "key long, doc_id long").withColumn("part", F.shiftright("key", 2))
+    keys = docs.mapInArrow(emit, "part long, side byte, doc_id long")
     same = Window.partitionBy("part")
     return (
         keys.withColumn("head", F.min("doc_id").over(same))
         .withColumn("last", F.max("doc_id").over(same))
-        .withColumn("sides", F.bit_or(F.col("key").bitwiseAND(3)).over(same))
+        .withColumn("sides", F.bit_or("side").over(same))
         .filter("head < last and sides = 3")
         .select("head", "doc_id")
         .distinct()
