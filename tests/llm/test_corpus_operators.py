@@ -76,6 +76,34 @@ def test_benchmark_passages(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, *range(4, len(texts))] and "size" in kept.columns
 
 
+def test_benchmark_passages_equal_a_plain_search_whole_and_in_parts(spark):
+    # Few different words, so that windows repeat, overlap and touch; made up for the test.
+    rng = random.Random(5)
+    texts = [*(" ".join(rng.choices(["a", "B", "é", "d4"], k=n)) for n in range(0, 160, 4)), *ODD, None]
+    items = [(i % 17 or None, " ".join(rng.choices(["A", "b", "é", "d4"], k=rng.choice([0, 2, 4, 9])))) for i in range(40)]
+
+    def plain(text: str | None) -> tuple[int, int, list[int]]:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        hit, holders = set(), set()
+        for item, question in items:
+            wanted = question.lower().split()
+            size = min(4, len(wanted))
+            for i in range(len(wanted) - size + 1 if wanted else 0):
+                at = [j for j in range(len(words) - size + 1) if words[j : j + size] == wanted[i : i + size]]
+                hit.update(k for j in at for k in range(j, j + size))
+                holders.update([item] if at and item else [])
+        return len(words), len(hit), sorted(holders)
+
+    docs, bench = frame(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(decontaminate.find_benchmark_passages(docs, bench, window=4).collect(), key=lambda r: r.doc_id)
+    parts = sorted(decontaminate.find_benchmark_passages(docs, bench, window=4, part_bytes=150).collect(), key=lambda r: r.doc_id)
+    assert whole == parts
+    assert [(r.n_words, r.n_hit, r["items"]) for r in whole] == [plain(t) for t in texts]
+    clean = [r.doc_id for r in whole if not r.n_hit]
+    for part_bytes in (150, 1 << 20):
+        assert sorted(r.doc_id for r in decontaminate.clean_documents(docs, bench, 4, part_bytes).collect()) == clean
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.integers(1, 32), st.lists(st.integers(0, 2**32 - 1), max_size=70))
 def test_packing_round_trip(bits, ids):
