@@ -59,7 +59,7 @@ SILVER_COLUMNS = [
 
 # Tie-break columns after upload time and description length, all compared
 # descending as text with nulls losing: source_file, url, then the raw record.
-_TIE_BREAK = [
+TIE_BREAK = [
     "source_file",
     "url",
     "record_id",
@@ -123,7 +123,7 @@ def capture_order(order: list[Column] | None = None) -> list[Column]:
     longest description (null last), then the text tie-breaks, all descending
     with nulls losing."""
     head = order or [F.col("_ingested_at"), F.length("description")]
-    return [c.desc_nulls_last() for c in [*head, *[F.col(c) for c in _TIE_BREAK]]]
+    return [c.desc_nulls_last() for c in [*head, *[F.col(c) for c in TIE_BREAK]]]
 
 
 def latest_captures(conformed: DataFrame, order: list[Column] | None = None) -> DataFrame:

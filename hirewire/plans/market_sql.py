@@ -59,7 +59,8 @@ FROM ranked GROUP BY job"""
 
 _TEXTS = "title, employer, description, location, seniority_raw, date_raw"
 
-POSTING_VERSIONS = f"""WITH c AS ({CONFORMED_POSTINGS}),
+# The capture of each posting that is valid from each upload time on.
+VALID_CAPTURES = f"""c AS ({CONFORMED_POSTINGS}),
 valid AS (
   SELECT * FROM c WHERE external_job_id IS NOT NULL
   QUALIFY row_number() OVER (
@@ -68,7 +69,9 @@ valid AS (
              record_id DESC NULLS LAST, title DESC NULLS LAST, employer DESC NULLS LAST, description DESC NULLS LAST,
              origin_site_raw DESC NULLS LAST, date_raw DESC NULLS LAST, location DESC NULLS LAST,
              seniority_raw DESC NULLS LAST) = 1
-),
+)"""
+
+POSTING_VERSIONS = f"""WITH {VALID_CAPTURES},
 changes AS (
   SELECT * FROM valid
   WINDOW w AS (PARTITION BY source_platform, external_job_id ORDER BY _ingested_at)

@@ -17,6 +17,12 @@ from hirewire.session import new_work_dir
 from hirewire.sources.tables import CARD_POSTINGS, RAW_POSTINGS, TECH_TERMS, read_table, table_path
 from hirewire.streaming import jobs
 
+DEFAULT_SEARCHES = [
+    jobs.Search("lakehouse", "data_engineer", ("databricks", "python")),
+    jobs.Search("modelling", None, ("dbt",)),
+    jobs.Search("science", "data_scientist", ()),
+]
+
 
 def stream_first_seen_postings(spark: SparkSession, root: str, max_files: int | None = None, work: str | None = None) -> DataFrame:
     """When and in which file each posting was first uploaded, kept as per-key stream state."""
@@ -48,3 +54,19 @@ def stream_upload_window_counts(spark: SparkSession, root: str, max_files: int |
     raw = jobs.table_stream(spark, table_path(root, RAW_POSTINGS), max_files)
     cards = jobs.table_stream(spark, table_path(root, CARD_POSTINGS), max_files)
     return jobs.run_upload_window_counts(raw, cards, work or new_work_dir(spark, "upload_hours"))
+
+
+def saved_search_alerts(
+    spark: SparkSession,
+    root: str,
+    searches: list[jobs.Search] | None = None,
+    max_files: int | None = None,
+    work: str | None = None,
+) -> DataFrame:
+    """Alerts for saved searches, one per search and posting, from the moment at which it first matched.
+
+    Changed searches need a new ``work`` folder, since postings read before were matched with the old ones.
+    """
+    raw = jobs.table_stream(spark, table_path(root, RAW_POSTINGS), max_files)
+    searches = DEFAULT_SEARCHES if searches is None else searches
+    return jobs.run_search_alerts(raw, read_table(spark, root, TECH_TERMS), searches, work or new_work_dir(spark, "search_alerts"))

@@ -3,7 +3,8 @@ and :mod:`hirewire.plans.incremental`, which must equal batch results over all r
 
 from __future__ import annotations
 
-from hirewire.plans.cleaning_sql import SILVER_POSTINGS
+from hirewire.plans.cleaning_sql import SILVER_POSTINGS, kept, title_category
+from hirewire.plans.market_sql import VALID_CAPTURES
 from hirewire.plans.marts_sql import POSTING_TECHNOLOGIES
 
 MERGED_SILVER = SILVER_POSTINGS
@@ -47,3 +48,22 @@ SELECT source_platform, time_bucket(INTERVAL 1 HOUR, file_modification_time::TIM
        count(*) AS rows, count(DISTINCT source_file) AS files
 FROM rows GROUP BY ALL
 """
+
+# Alerts of the three default searches.
+SEARCH_ALERTS = f"""
+WITH {VALID_CAPTURES},
+relevant AS (SELECT *, {title_category("title")} AS job_category FROM valid WHERE {kept("title")}),
+tagged AS (
+  SELECT r.*, (SELECT coalesce(list(t.canonical_term), []) FROM tech_terms t
+               WHERE regexp_matches(lower(r.title || ' ' || r.description), t.match_pattern)) AS terms
+  FROM relevant r
+),
+matches AS (
+  SELECT 'lakehouse' AS search, * FROM tagged
+  WHERE job_category = 'data_engineer' AND list_has_all(terms, ['databricks', 'python'])
+  UNION ALL SELECT 'modelling' AS search, * FROM tagged WHERE list_contains(terms, 'dbt')
+  UNION ALL SELECT 'science' AS search, * FROM tagged WHERE job_category = 'data_scientist'
+)
+SELECT search, source_platform, external_job_id, _ingested_at AS alerted_at, title, employer FROM matches
+QUALIFY row_number() OVER (PARTITION BY search, source_platform, external_job_id ORDER BY _ingested_at) = 1
+"""

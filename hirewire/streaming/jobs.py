@@ -4,24 +4,25 @@ Every job reads its input as a file stream, keeps its progress in a
 checkpoint folder and runs with ``availableNow`` (drain what is there, then
 stop), so it can be scheduled like a batch job and resumed after a stop.
 
-Results that are updated per key are written with ``foreachBatch`` as
-numbered versions (see :mod:`hirewire.plans.versions`): micro-batch ``n``
-reads the newest version below ``n`` and writes version ``n`` in full, so a
-micro-batch replayed after a failure rewrites the same version and changes
-nothing.  Aggregations use Spark's state store in update mode; no watermark
-is set, so no row is ever dropped as late.
+Results that are updated per key come from aggregates in Spark's state store.
+Each micro-batch emits only the keys that it changed and writes them to a folder
+of its own, so its cost follows the new rows, not the size of the result, and a
+micro-batch replayed after a failure replaces its own rows.  A key's newest row
+is its result.  No watermark is set, so no row is ever dropped as late.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from hirewire.functions import rules
 from hirewire.functions.needles import required_literals
 from hirewire.operators import postings
-from hirewire.plans import versions
 from hirewire.plans.incremental import MaintainedStore
 
 # A resumed stream must also read files dated long before the newest one it has seen.
@@ -49,36 +50,30 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def upsert_stream(aggregated: DataFrame, key: list[str], table: str, checkpoint: str) -> None:
-    """Apply a keyed aggregate's updated rows to a versioned table.
-
-    One full outer join of the stored table with the micro-batch (a batch
-    row replaces the stored row of its key), so the stateful aggregate behind
-    the micro-batch is evaluated once.
-    """
-    spark = aggregated.sparkSession
-    writer = versions.VersionWriter(table)
+def write_changes(aggregated: DataFrame, table: str, checkpoint: str) -> None:
+    """Write the keys that each micro-batch changed, with their new values, to ``<table>/batch_id=<n>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prior = versions.latest_before(spark, table, batch_id)
-        if prior is None:
-            writer.write(batch, batch_id)
-            return
-        current = versions.read_version(spark, table, prior).alias("c")
-        fresh = batch.withColumn("_in_batch", F.lit(True)).alias("b")
-        on = [F.col(f"c.{k}") == F.col(f"b.{k}") for k in key]
-        values = [c for c in batch.columns if c not in key]
-        updated = current.join(fresh, on, "full_outer").select(
-            *[F.coalesce(F.col(f"b.{k}"), F.col(f"c.{k}")).alias(k) for k in key],
-            *[F.when(F.col("b._in_batch"), F.col(f"b.{v}")).otherwise(F.col(f"c.{v}")).alias(v) for v in values],
-        )
-        writer.write(updated.select(*batch.columns), batch_id)
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
-def read_result(spark: SparkSession, table: str, empty: DataFrame) -> DataFrame:
-    return versions.read_latest(spark, table, empty)
+def read_changes(aggregated: DataFrame, key: list[str], table: str) -> DataFrame:
+    """The newest row of each key that :func:`write_changes` has written for ``aggregated``."""
+    spark, values = aggregated.sparkSession, [c for c in aggregated.columns if c not in key]
+    try:
+        rows = spark.read.schema(StructType([*aggregated.schema, StructField("batch_id", LongType())])).parquet(table)
+    except AnalysisException:  # no micro-batch yet
+        return spark.createDataFrame([], aggregated.schema)
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_newest"))
+    return newest.select(*[F.col(c) if c in key else F.col("_newest")[c].alias(c) for c in aggregated.columns])
+
+
+def keep_changes(aggregated: DataFrame, key: list[str], work: str, name: str) -> DataFrame:
+    """Run a keyed aggregate over all new input and return its result over all input so far."""
+    write_changes(aggregated, f"{work}/{name}", f"{work}/_checkpoints/{name}")
+    return read_changes(aggregated, key, f"{work}/{name}")
 
 
 # ------------------------------------------------------------------ jobs ----
@@ -98,11 +93,7 @@ def first_seen(raw_stream: DataFrame) -> DataFrame:
 
 
 def run_first_seen(raw_stream: DataFrame, work: str) -> DataFrame:
-    upsert_stream(first_seen(raw_stream), postings.KEY, f"{work}/first_seen", f"{work}/_checkpoints/first_seen")
-    empty = raw_stream.sparkSession.createDataFrame(
-        [], "external_job_id string, source_platform string, first_uploaded timestamp, first_file string"
-    )
-    return read_result(raw_stream.sparkSession, f"{work}/first_seen", empty)
+    return keep_changes(first_seen(raw_stream), postings.KEY, work, "first_seen")
 
 
 def keyed_rows(raw_stream: DataFrame, card_stream: DataFrame) -> DataFrame:
@@ -122,12 +113,7 @@ def rows_per_file(raw_stream: DataFrame, card_stream: DataFrame) -> DataFrame:
 
 
 def run_rows_per_file(raw_stream: DataFrame, card_stream: DataFrame, work: str) -> DataFrame:
-    key = ["source_platform", "source_file"]
-    upsert_stream(rows_per_file(raw_stream, card_stream), key, f"{work}/rows_per_file", f"{work}/_checkpoints/rpf")
-    empty = raw_stream.sparkSession.createDataFrame(
-        [], "source_platform string, source_file string, rows bigint, keyed_rows bigint"
-    )
-    return read_result(raw_stream.sparkSession, f"{work}/rows_per_file", empty)
+    return keep_changes(rows_per_file(raw_stream, card_stream), ["source_platform", "source_file"], work, "rows_per_file")
 
 
 def upload_hours(raw_stream: DataFrame, card_stream: DataFrame) -> DataFrame:
@@ -143,11 +129,7 @@ def upload_hours(raw_stream: DataFrame, card_stream: DataFrame) -> DataFrame:
 
 def run_upload_window_counts(raw_stream: DataFrame, card_stream: DataFrame, work: str) -> DataFrame:
     key = ["source_platform", "window_start", "source_file"]
-    table = f"{work}/upload_hours"
-    upsert_stream(upload_hours(raw_stream, card_stream), key, table, f"{work}/_checkpoints/upload_hours")
-    spark = raw_stream.sparkSession
-    empty = spark.createDataFrame([], "source_platform string, window_start timestamp, source_file string, rows bigint")
-    per_file = read_result(spark, table, empty)
+    per_file = keep_changes(upload_hours(raw_stream, card_stream), key, work, "upload_hours")
     return per_file.groupBy("source_platform", "window_start").agg(
         F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("files")
     )
@@ -193,6 +175,61 @@ def tag_rows(raw: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     return raw.select(F.inline(F.filter(F.array(row), lambda r: F.size(r["terms"]) > 0)))
 
 
+class Search(NamedTuple):
+    """A job seeker's saved search: postings of a role category (None: any) that mention all ``technologies``."""
+
+    name: str
+    job_category: str | None
+    technologies: tuple[str, ...]
+
+
+def matched_searches(searches: list[Search], found: Column) -> Column:
+    """Names of the searches that a conformed capture matches; ``found`` holds the technologies it mentions."""
+    category = rules.job_category("title")
+    names = [
+        F.when(
+            (category == s.job_category if s.job_category else F.lit(True))
+            & (F.size(F.array_except(F.array(*map(F.lit, s.technologies)), found)) == 0 if s.technologies else F.lit(True)),
+            F.lit(s.name),
+        )
+        for s in searches
+    ]
+    return F.when(rules.is_relevant("title", category), F.array_compact(F.array(*names))).otherwise(F.array().cast("array<string>"))
+
+
+def search_matches(raw_stream: DataFrame, terms: DataFrame, searches: list[Search]) -> DataFrame:
+    """Per posting and upload time, the valid capture's title, employer and matching searches.
+
+    Of captures uploaded at one moment, that which the dedup would choose is valid.
+    """
+    wanted = sorted({t for s in searches for t in s.technologies})
+    pairs = inline_terms(terms.where(F.col("canonical_term").isin(wanted))) if wanted else []
+    text = rules.match_text("title", "description")
+    found = F.coalesce(mentioned_terms(text, pairs), F.array()) if pairs else F.array().cast("array<string>")
+    captures = postings.conform_postings(raw_stream).where(F.col("external_job_id").isNotNull())
+    order = [F.length("description").alias("_length"), *postings.TIE_BREAK]
+    return (
+        captures.withColumn("searches", matched_searches(searches, found))
+        .groupBy(*postings.KEY, F.col("_ingested_at").alias("uploaded_at"))
+        .agg(F.max(F.struct(*order, "searches")).alias("_valid"))
+        .select(*postings.KEY, "uploaded_at", "_valid.title", "_valid.employer", "_valid.searches")
+    )
+
+
+def run_search_alerts(raw_stream: DataFrame, terms: DataFrame, searches: list[Search], work: str) -> DataFrame:
+    """One alert per search and posting, for the earliest upload at which the posting's valid capture matched.
+
+    Alerts follow from the captures of all batches so far.  So a restart repeats
+    none, and files that arrive out of order give the same alerts in the end.
+    """
+    valid = keep_changes(search_matches(raw_stream, terms, searches), [*postings.KEY, "uploaded_at"], work, "search_matches")
+    matches = valid.withColumn("search", F.explode("searches"))
+    first = F.min(F.struct("uploaded_at", "title", "employer")).alias("_first")
+    return matches.groupBy("search", *postings.KEY).agg(first).select(
+        "search", *postings.KEY, F.col("_first.uploaded_at").alias("alerted_at"), "_first.title", "_first.employer"
+    )
+
+
 def spread(batch: DataFrame) -> DataFrame:
     """Matching is CPU-bound: a micro-batch read as fewer partitions than the
     cluster has cores (a few small files) is spread round-robin first.  Large
@@ -234,10 +271,12 @@ def run_merge_silver(raw_stream: DataFrame, work: str, template_raw: DataFrame)
 
 
 __all__ = [
+    "Search",
     "first_seen",
     "run_first_seen",
     "run_merge_silver",
     "run_rows_per_file",
+    "run_search_alerts",
     "run_tag_technologies",
     "run_upload_window_counts",
     "table_stream",

@@ -81,6 +81,7 @@ PAIRS = [
     (streams.stream_rows_per_file, streams_sql.ROWS_PER_FILE),
     (streams.stream_tag_technologies, streams_sql.TAGGED_RAW_ROWS),
     (streams.stream_upload_window_counts, streams_sql.UPLOAD_WINDOW_COUNTS),
+    (streams.saved_search_alerts, streams_sql.SEARCH_ALERTS),
     (reviews.review_label_conflicts, reviews_sql.REVIEW_LABEL_CONFLICTS),
     (reviews.relevance_rule_agreement, reviews_sql.RELEVANCE_RULE_AGREEMENT),
     (reviews.language_threshold_calibration, reviews_sql.LANGUAGE_THRESHOLD_CALIBRATION),

@@ -89,6 +89,46 @@ def test_first_seen_and_counts_survive_a_restart(spark, tmp_path):
     assert {(r[0], r[1]): (r[2], r[3]) for r in got.collect()} == expected
 
 
+def test_alerts_follow_the_valid_capture_and_survive_restarts(spark, tmp_path):
+    """Captures made up for the test: files arrive out of order, one posting stops matching and matches again."""
+    day = [dt.datetime(2026, 1, d) for d in range(1, 6)]
+    shared = {"source_platform": "as3", "source_file": "f"}
+    texts = [
+        # id, posting, upload, title, description
+        ("0", "A", day[2], "Data Engineer", "dbt"),
+        ("1", "A", day[3], "Data Engineer", "no tools"),
+        ("2", "A", day[4], "Senior Data Engineer", "dbt"),
+        ("3", "A", day[1], "Data Engineer II", "dbt"),  # arrives late, and is beaten by the longer text of the same moment
+        ("4", "A", day[1], "Data Engineer II", "a longer text without it"),
+        ("5", "B", day[0], "Chef", "dbt"),
+        ("6", None, day[0], "Data Engineer", "dbt"),
+        ("7", "", day[0], "Data Scientist", None),
+    ]
+    names = ("id", "as3_job_id", "file_modification_time", "title", "description")
+    raw = raw_rows(spark, [dict(zip(names, t, strict=True)) | shared for t in texts])
+    terms = spark.createDataFrame([("dbt", r"\bdbt\b")], "canonical_term string, match_pattern string")
+    searches = [jobs.Search("tools", None, ("dbt",)), jobs.Search("science", "data_scientist", ()), jobs.Search("unknown", None, ("zzz",))]
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    expected = {("tools", "A", day[2], "Data Engineer"), ("science", "", day[0], "Data Scientist")}
+    for part in range(4):
+        raw.where(f"cast(id as int) % 4 = {part}").coalesce(1).write.parquet(f"{src}/part{part}")
+        stream = jobs.table_stream(spark, src + "/part*", max_files_per_trigger=1)
+        alerts = jobs.run_search_alerts(stream, terms, searches, work)
+    got = [(r.search, r.external_job_id, r.alerted_at, r.title) for r in alerts.collect()]
+    assert len(got) == 2 and set(got) == expected
+
+
+def test_a_micro_batch_writes_only_the_keys_it_changed(spark, tmp_path):
+    raw = raw_rows(spark, captures())
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    raw.where("id <> '29'").coalesce(1).write.parquet(f"{src}/part0")
+    jobs.run_first_seen(jobs.table_stream(spark, src + "/part*"), work)
+    raw.where("id = '27'").coalesce(1).write.parquet(f"{src}/part1")
+    jobs.run_first_seen(jobs.table_stream(spark, src + "/part*"), work)
+    written = spark.read.parquet(f"{work}/first_seen")
+    assert written.where("batch_id = 0").count() > 1 == written.where("batch_id = 1").count()
+
+
 def test_upload_hours_and_rows_per_file(spark, tmp_path):
     raw = raw_rows(spark, captures())
     cards = spark.createDataFrame(
