@@ -33,7 +33,7 @@ _MULTIPLIERS = mix(np.arange(8, dtype=np.uint64), 21) | np.uint64(1)
 def _folding() -> np.ndarray:
     """For each code point its lower-case letter; a space for all that aren't letters."""
     table = np.full(0x110000, SPACE, np.uint32)
-    for point in range(0x30000):
+    for point in range(0x40000):  # no letter lies beyond
         if (c := chr(point)).isalpha():
             table[point] = ord(low) if len(low := c.lower()) == 1 else point
     return table

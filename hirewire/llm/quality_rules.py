@@ -22,7 +22,8 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Character classes.  White space is one more, and all other characters, mostly lower-case letters, another: the two
 #: most frequent classes follow from lengths without a match for each character.
 CLASSES = ["[A-Z]", r"[\p{L}&&[^a-zA-Z]]", "[0-9]", "[.,;:]", "[!?]", SYMBOLS]
-POSITION_BITS = 24
+#: Enough for the words of the longest text that a row can hold.
+POSITION_BITS = 31
 MAX_BROADCAST_LANGUAGES = 1000
 
 

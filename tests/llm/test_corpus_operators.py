@@ -394,3 +394,7 @@ def test_queries_and_pipeline_run(spark):
     assert result.count() > 0
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, root).columns == docs.columns
+
+
+def test_letters_of_all_planes_are_known():
+    assert [len(language_id.letters([t])[0]) > language_id.ORDER for t in ["\U00030000", "\U000323AF", "\U0001F600", "7"]] == [True, True, False, False]
