@@ -151,7 +151,7 @@ def mentioned_terms(text: Column, pairs: list[tuple[str, str]]) -> Column:
         if needles:
             present = None
             for lit in needles:
-                found = F.instr(text, lit) > 0
+                found = F.contains(text, F.lit(lit))
                 present = found if present is None else present | found
             cond = present & cond
         hits.append(F.when(cond, F.lit(term)))
@@ -161,18 +161,15 @@ def mentioned_terms(text: Column, pairs: list[tuple[str, str]]) -> Column:
 def tag_rows(raw: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """Each raw row with the technologies it mentions; rows with none are dropped.
 
+    The searched text is a column of its own, so that it is put together and
+    lower-cased once for a row and not again for every pattern.
     The tagged row is wrapped in a zero-or-one element array and expanded with
     ``inline``: a plain ``where(size(terms) > 0)`` would be pushed below the
     projection and evaluate every pattern twice per row.
     """
-    text = rules.match_text("title", "description")
-    row = F.struct(
-        F.col("source_file").alias("source_file"),
-        F.col("id").alias("id"),
-        F.col("as3_job_id").alias("as3_job_id"),
-        mentioned_terms(text, pairs).alias("terms"),
-    )
-    return raw.select(F.inline(F.filter(F.array(row), lambda r: F.size(r["terms"]) > 0)))
+    texts = raw.select("source_file", "id", "as3_job_id", rules.match_text("title", "description").alias("_text"))
+    row = F.struct("source_file", "id", "as3_job_id", mentioned_terms(F.col("_text"), pairs).alias("terms"))
+    return texts.select(F.inline(F.filter(F.array(row), lambda r: F.size(r["terms"]) > 0)))
 
 
 class Search(NamedTuple):
@@ -204,12 +201,13 @@ def search_matches(raw_stream: DataFrame, terms: DataFrame, searches: list[Searc
     """
     wanted = sorted({t for s in searches for t in s.technologies})
     pairs = inline_terms(terms.where(F.col("canonical_term").isin(wanted))) if wanted else []
-    text = rules.match_text("title", "description")
-    found = F.coalesce(mentioned_terms(text, pairs), F.array()) if pairs else F.array().cast("array<string>")
+    found = F.coalesce(mentioned_terms(F.col("_text"), pairs), F.array()) if pairs else F.array().cast("array<string>")
     captures = postings.conform_postings(raw_stream).where(F.col("external_job_id").isNotNull())
     order = [F.length("description").alias("_length"), *postings.TIE_BREAK]
     return (
-        captures.withColumn("searches", matched_searches(searches, found))
+        captures.withColumn("_text", rules.match_text("title", "description"))
+        .withColumn("_found", found)
+        .withColumn("searches", matched_searches(searches, F.col("_found")))
         .groupBy(*postings.KEY, F.col("_ingested_at").alias("uploaded_at"))
         .agg(F.max(F.struct(*order, "searches")).alias("_valid"))
         .select(*postings.KEY, "uploaded_at", "_valid.title", "_valid.employer", "_valid.searches")

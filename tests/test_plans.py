@@ -7,6 +7,7 @@ import pytest
 from hirewire.operators import marts, quality
 from hirewire.plans import cleaning, reports
 from hirewire.plans.marts import tech_terms
+from hirewire.streaming import jobs
 
 
 def plan(df) -> str:
@@ -82,3 +83,8 @@ def test_row_checks_scan_their_table_once(spark, sf001):
     checks = [quality.Check("raw", "not_null", c) for c in ("id", "title", "company")]
     text = plan(quality.run_checks({"raw": cleaning.raw_postings(spark, sf001)}, checks))
     assert text.count("raw_postings.parquet") == 1
+
+
+def test_tagging_lowers_each_text_once(spark, sf001):
+    text = plan(jobs.tag_rows(cleaning.raw_postings(spark, sf001), [("python", r"\bpython\b"), ("sql", r"\bsql\b")]))
+    assert text.count("lower(") == 1
