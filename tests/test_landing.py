@@ -102,6 +102,25 @@ def test_single_object_file_gives_one_row(spark, tmp_path):
     assert sorted((r["source_file"], r["as3_job_id"]) for r in rows) == [("other.json", "J2"), ("smoke.json", "J1")]
 
 
+def test_many_files_are_inferred_by_several_tasks(spark, tmp_path):
+    folder = str(tmp_path / "objects")
+    for i in range(40):
+        _write(folder, f"{i}.json", record(i))
+    spark.sparkContext.setJobGroup("inference", "one object in each file")
+    schema = landing.infer_json_schema(spark, folder)
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("inference") for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) > 1
+    assert schema == spark.read.option("multiLine", True).json(folder).schema
+
+
+def test_inference_reads_files_in_any_unicode_encoding(spark, tmp_path):
+    for encoding in ("utf-8-sig", "utf-16"):
+        (tmp_path / f"{encoding}.json").write_text(f'[{{"{encoding}": 1}}]', encoding=encoding)
+    assert landing.infer_json_schema(spark, str(tmp_path)).fieldNames() == ["utf-16", "utf-8-sig"]
+
+
 def test_term_dictionary_keeps_patterns_and_rejects_repeats(spark, tmp_path):
     good = tmp_path / "terms.csv"
     good.write_text('canonical_term,match_pattern\npython,\\bpython\\b\nci_cd,"\\bci[/\\s]?cd\\b"\nx,"a|b, ""c"""\n')
