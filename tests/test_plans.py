@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from hirewire.operators import marts, quality
+from hirewire.operators import changes, marts, postings, quality
 from hirewire.plans import cleaning, reports
 from hirewire.plans.marts import tech_terms
 from hirewire.streaming import jobs
@@ -88,3 +89,11 @@ def test_row_checks_scan_their_table_once(spark, sf001):
 def test_tagging_lowers_each_text_once(spark, sf001):
     text = plan(jobs.tag_rows(cleaning.raw_postings(spark, sf001), [("python", r"\bpython\b"), ("sql", r"\bsql\b")]))
     assert text.count("lower(") == 1
+
+
+def test_changes_of_postings_follow_without_a_shuffle(spark, sf001):
+    captures = postings.conform_postings(cleaning.raw_postings(spark, sf001)).select(*changes.CAPTURE_COLUMNS)
+    capture = F.struct(*captures.columns)
+    silver = changes.silver_changes(captures.select(*postings.KEY, capture.alias("before"), capture.alias("after")))
+    for changed in (silver, changes.evaluation_changes(silver), changes.salary_changes(silver)):
+        assert "Exchange" not in plan(changed)
