@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -365,6 +366,18 @@ def test_toxicity_held_out(spark):
     assert [r.toxic >= 0.5 for r in sorted(rows)] == bad[400:] + [False] * len(ODD)
 
 
+def test_slots_of_shingles_reach_the_driver_as_arrays(spark):
+    """A million slots may be filled; as Python rows they would take half a gigabyte."""
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.expr("array_join(transform(sequence(1, 1000), i -> hex(xxhash64(id, i))), ' ')").alias("text"))
+    tracemalloc.start()
+    frequency = shingle_join.slot_frequencies(docs, 4)
+    chosen = shingle_join.rows_of(docs, docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert frequency.sum() == 200 * 997 and chosen.count() == 200
+    assert peak < 5 * frequency.nbytes
+
+
 def test_pseudo_likelihood_prefers_the_corpus(spark):
     docs = frame(spark, [prose(i, 200) for i in range(40)])
     network = pseudo_likelihood.train(docs)
