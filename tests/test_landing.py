@@ -9,6 +9,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from hirewire.plans import cleaning, refresh
 from hirewire.sources import landing
@@ -80,6 +81,21 @@ def test_corrupt_file_is_quarantined_and_good_rows_land(spark, site):
     assert kept.raw_text.startswith('[{"id": "9"')
 
 
+def test_landed_rows_are_written_without_holding_a_copy_of_them(spark, site, monkeypatch):
+    root, wh = site
+    held = []
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: held.append(df) or df)
+    _write(f"{root}/as3", "first.json", [record(1), record(2)])
+    landing.ingest_landing(spark, root, wh)
+    assert landing.read_quarantine(spark, wh).count() == 0
+    _write(f"{root}/as3", "cut.json", None, raw_text='[{"id": "3"')  # cut off on purpose
+    _write(f"{root}/as3", "second.json", [record(4)])
+    landing.ingest_landing(spark, root, wh)
+    assert sorted(r.id for r in landing.read_raw(spark, wh, "as3").collect()) == ["1", "2", "4"]
+    assert [r.file_name for r in landing.read_quarantine(spark, wh).collect()] == ["cut.json"]
+    assert not held
+
+
 def test_schema_is_saved_and_widened_by_one_new_field(spark, site):
     land, wh = site
     feed = os.path.join(land, "as3")
