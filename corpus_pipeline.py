@@ -32,8 +32,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and of rows with the same id that with the smallest text."""
     groups = shingle_join.near_duplicate_components(docs, size=5, percent=80)
-    others = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = groups.filter("component_id <> doc_id").select("doc_id").distinct().checkpoint()
+    doubtful = shingle_join.maybe_among(others)  # only their texts are shuffled
+    kept = docs.filter(~doubtful).unionByName(docs.filter(doubtful).join(others, "doc_id", "left_anti").select(docs.columns))
     repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id").checkpoint()
     if not repeated.limit(1).count():  # else the texts would be shuffled twice more for nothing
         return kept

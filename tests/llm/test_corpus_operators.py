@@ -366,6 +366,29 @@ def test_toxicity_held_out(spark):
     assert [r.toxic >= 0.5 for r in sorted(rows)] == bad[400:] + [False] * len(ODD)
 
 
+@pytest.mark.parametrize("percent", [30, 80])
+def test_bitmaps_leave_out_no_set_with_a_similar_one(percent):
+    sets = [*shingle_join.shingle_sets([*varied(3, 40, 60), *(prose(i, 20 * i + 1) for i in range(12))], 4), np.empty(0, np.uint64)]
+    found = shingle_join.with_possible_partner(np.array([len(s) for s in sets]), [shingle_join.parity(s) for s in sets], percent)
+    for i, a in enumerate(sets):
+        others = [b for j, b in enumerate(sets) if j != i and len(b)]
+        if any(100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)) for b in others):
+            assert found[i]
+    assert percent < 80 or not found[45:52].any()
+
+
+def test_texts_go_only_where_a_similar_one_may_be(spark, monkeypatch):
+    """Documents that share a paragraph and nothing more aren't sent to a common head, and copies go to one head once."""
+    shared = prose(500, 60)
+    texts = [f"{prose(i, 140)} {shared}" for i in range(30)]
+    texts.append(texts[7] + " end")
+    sent, links = [], shingle_join.tree_links
+    monkeypatch.setattr(shingle_join, "tree_links", lambda members, *rest: sent.append(members.select("head", "doc_id").collect()) or links(members, *rest))
+    rows = {r.doc_id: r.component_id for r in shingle_join.near_duplicate_components(frame(spark, texts)).collect()}
+    assert rows == {i: i for i in range(30)} | {30: 7}
+    assert sorted(map(tuple, sent[0])) == [(7, 7), (7, 30)]
+
+
 def test_slots_of_shingles_reach_the_driver_as_arrays(spark):
     """A million slots may be filled; as Python rows they would take half a gigabyte."""
     docs = spark.range(200).select(F.col("id").alias("doc_id"), F.expr("array_join(transform(sequence(1, 1000), i -> hex(xxhash64(id, i))), ' ')").alias("text"))
