@@ -434,3 +434,17 @@ def test_queries_and_pipeline_run(spark):
 
 def test_letters_of_all_planes_are_known():
     assert [len(language_id.letters([t])[0]) > language_id.ORDER for t in ["\U00030000", "\U000323AF", "\U0001F600", "7"]] == [True, True, False, False]
+
+
+def test_character_classes_are_counted_without_plain_characters(spark):
+    texts = ["", "all plain \t\n", "A1b2, c;D:e. Why?! No!", "Ünï ÀÉ 漢字 😀 ß", "x#*$%&|<>y ##", "{~^}\x0b\r_Z"]
+    belongs = [
+        lambda c: "A" <= c <= "Z",
+        lambda c: c.isalpha() and not c.isascii(),
+        lambda c: "0" <= c <= "9",
+        lambda c: c in ".,;:",
+        lambda c: c in "!?",
+        lambda c: c in "#*$%&|<>",
+    ]
+    rows = frame(spark, texts).select("doc_id", quality_rules.count_classes(F.col("text")).alias("n")).orderBy("doc_id").collect()
+    assert [r.n for r in rows] == [[sum(map(b, t)) for b in belongs] for t in texts]
