@@ -114,6 +114,14 @@ def test_packing_round_trip(bits, ids):
     assert token_files.unpack(packed, len(ids), bits).tolist() == ids.tolist()
 
 
+def test_word_ids_hold_the_letters_of_a_word_once():
+    words = token_files.WordIds(Tokenizer.from_file(tokenizer_path()))
+    ids = words["Quagga,"]
+    held = len(words)
+    assert ids.startswith(words["quagga"])
+    assert len(words) == held
+
+
 def test_token_files_hold_the_tokenizer_s_ids(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 64)
     texts = [*ODD, "It's 12,5 don't İx <|endoftext|>y Σας ẖ", prose(3, 300)]
